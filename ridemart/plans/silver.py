@@ -172,3 +172,24 @@ silver_holidays AS (
 )"""
 
 SILVER_HOLIDAYS_SQL = "WITH " + SILVER_HOLIDAYS_CTE + "\nSELECT * FROM silver_holidays"
+
+
+def silver_trips_job(spark, data_dir: str) -> DataFrame:
+    """Clean ride table, as written by the warehouse refresh."""
+    from ridemart.plans.warehouse import warehouse_star
+
+    return warehouse_star(spark, data_dir).silver_trips
+
+
+def silver_weather_job(spark, data_dir: str) -> DataFrame:
+    """Per-date weather table, as written by the warehouse refresh."""
+    from ridemart.plans.warehouse import warehouse_star
+
+    return warehouse_star(spark, data_dir).silver_weather
+
+
+def silver_holidays_job(spark, data_dir: str) -> DataFrame:
+    """Per-date calendar table, replaced by every warehouse refresh."""
+    from ridemart.plans.warehouse import warehouse_star
+
+    return warehouse_star(spark, data_dir).silver_holidays

@@ -34,10 +34,12 @@ class Star:
     dim_time: DataFrame
     dim_weather: DataFrame
     fact_bike_ride: DataFrame
+    # Folder of the build the tables were read from ('' for a star that was not written).
+    location: str = ""
 
     @classmethod
     def table_names(cls) -> list[str]:
-        return [f.name for f in fields(cls)]
+        return [f.name for f in fields(cls) if f.name != "location"]
 
 
 def dim_user_type(trips: DataFrame) -> DataFrame:
@@ -219,3 +221,22 @@ DIM_STATION_SQL = star_sql("SELECT * FROM dim_station")
 DIM_TIME_SQL = star_sql("SELECT * FROM dim_time")
 DIM_WEATHER_SQL = star_sql("SELECT * FROM dim_weather")
 FACT_BIKE_RIDE_SQL = star_sql("SELECT * FROM fact_bike_ride")
+
+
+def _job(table: str):
+    def job(spark, data_dir: str) -> DataFrame:
+        from ridemart.plans.warehouse import warehouse_star
+
+        return getattr(warehouse_star(spark, data_dir), table)
+
+    job.__name__ = f"{table}_job"
+    job.__doc__ = f"The {table} table as written by the warehouse refresh for the inputs in ``data_dir``."
+    return job
+
+
+dim_user_type_job = _job("dim_user_type")
+dim_bike_type_job = _job("dim_bike_type")
+dim_station_job = _job("dim_station")
+dim_time_job = _job("dim_time")
+dim_weather_job = _job("dim_weather")
+fact_bike_ride_job = _job("fact_bike_ride")

@@ -78,12 +78,13 @@ def build_star(
     fact = materialize(
         "fact_bike_ride", star_models.fact_bike_ride(trips, d_time, d_station, d_user, d_bike, d_weather)
     )
-    return Star(trips, weather, holidays, d_user, d_bike, d_station, d_time, d_weather, fact)
+    return Star(trips, weather, holidays, d_user, d_bike, d_station, d_time, d_weather, fact, base)
 
 
 def open_star(spark: SparkSession, base: str) -> Star:
     """Open a completed build."""
-    return Star(**{name: open_table(spark, f"{base}/{name}", name) for name in Star.table_names()})
+    tables = {name: open_table(spark, f"{base}/{name}", name) for name in Star.table_names()}
+    return Star(**tables, location=base)
 
 
 def warehouse_star(spark: SparkSession, data_dir: str, root: str | None = None) -> Star:
@@ -112,3 +113,9 @@ def warehouse_star(spark: SparkSession, data_dir: str, root: str | None = None)
         )
         spark.createDataFrame([(build,)], "build string").coalesce(1).write.mode("overwrite").json(marker)
         return star
+
+
+def job_folder(spark: SparkSession, data_dir: str, name: str, inputs: list[str], root: str | None = None) -> str:
+    """Output folder of job ``name`` for the given input tables of ``data_dir``."""
+    root = root or work_root(spark)
+    return f"{root}/jobs/{name}/{input_fingerprint(spark, data_dir, inputs)}"

@@ -29,7 +29,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return ("2", "nan")
-        return ("1", round(v, 6))
+        return ("1", v)
     if isinstance(v, datetime.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
@@ -41,8 +41,26 @@ def _norm(v):
     return ("1", v)
 
 
+def _sort_key(row):
+    return repr(tuple((k, round(v, 4) if isinstance(v, float) else v) for k, v in row))
+
+
 def normalized(rows) -> list[tuple]:
-    return sorted((tuple(_norm(x) for x in row) for row in rows), key=repr)
+    return sorted((tuple(_norm(x) for x in row) for row in rows), key=_sort_key)
+
+
+def _same(x, y) -> bool:
+    if len(x) != len(y):
+        return False
+    for (ka, va), (kb, vb) in zip(x, y):
+        if ka != kb:
+            return False
+        if isinstance(va, float) and isinstance(vb, (float, int)):
+            if not math.isclose(va, vb, rel_tol=1e-9, abs_tol=1e-9):
+                return False
+        elif va != vb:
+            return False
+    return True
 
 
 def assert_same_rows(spark_df, sql: str, data_dir: str, tables) -> None:
@@ -52,4 +70,4 @@ def assert_same_rows(spark_df, sql: str, data_dir: str, tables) -> None:
     a, e = normalized(spark_df.collect()), normalized(expected)
     assert len(a) == len(e), (len(a), len(e))
     for x, y in zip(a, e):
-        assert x == y, (x, y)
+        assert _same(x, y), (x, y)
