@@ -68,6 +68,6 @@ def bronze_append(
     return stamped
 
 
-def csv_export(df: DataFrame, path: str) -> None:
+def csv_export(df: DataFrame, path: str, options: dict | None = None) -> None:
     """Write ``df`` as one CSV file with a header, replacing what ``path`` held."""
-    df.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+    df.coalesce(1).write.mode("overwrite").options(**{"header": "true", **(options or {})}).csv(path)
