@@ -33,11 +33,13 @@ def ride_version_order(columns: list[str]) -> list[str]:
     return [c for c in RIDE_VERSION_ORDER + RIDE_TIEBREAK if c in columns]
 
 
-def shape_trips(rides: DataFrame) -> DataFrame:
+def shape_trips(rides: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Project bronze ride rows to the silver layout with whole trip minutes and ride date.
 
-    NULL station ids and labels become '' so every ride keeps a dimension key.
+    NULL station ids and labels become '' so every ride keeps a dimension key.  Columns named
+    in ``keep`` are carried after the silver columns.
     """
+    keep = keep or []
     shaped = rides.select(
         "ride_id",
         "started_at",
@@ -54,8 +56,11 @@ def shape_trips(rides: DataFrame) -> DataFrame:
         F.coalesce("bike_type", F.lit("")).alias("bike_type"),
         trip_minutes("started_at", "ended_at").alias("trip_minutes"),
         F.to_date("started_at").alias("ride_date"),
+        *[F.col(c).alias(f"_keep_{c}") for c in keep],
+    )
+    return conform(shaped, SILVER_TRIPS + [(f"_keep_{c}", dict(rides.dtypes)[c]) for c in keep]).withColumnsRenamed(
+        {f"_keep_{c}": c for c in keep}
     )
-    return conform(shaped, SILVER_TRIPS)
 
 
 def newest_valid_versions(ride_loads: DataFrame, bbox: BoundingBox = BBOX) -> DataFrame:
@@ -100,7 +105,7 @@ def silver_holidays(holiday_loads: DataFrame) -> DataFrame:
 # DuckDB statements of the silver models over views named after the input tables.  They restate
 # each model independently of the Spark code and serve as its test.  The *_CTE fragments are
 # WITH-clause entries that later statements build on.
-SILVER_TRIPS_CTE = """
+VALID_RIDES_CTE = """
 valid_rides AS (
     SELECT * FROM ride_loads
     WHERE ride_id IS NOT NULL AND trim(ride_id) <> ''
@@ -109,7 +114,11 @@ valid_rides AS (
       AND isfinite(start_lat) AND isfinite(start_lng) AND isfinite(end_lat) AND isfinite(end_lng)
       AND start_lat BETWEEN 40.4 AND 41.0 AND end_lat BETWEEN 40.4 AND 41.0
       AND start_lng BETWEEN -74.3 AND -73.6 AND end_lng BETWEEN -74.3 AND -73.6
-),
+)"""
+
+SILVER_TRIPS_CTE = (
+    VALID_RIDES_CTE
+    + """,
 ranked_rides AS (
     SELECT *, row_number() OVER (
         PARTITION BY ride_id
@@ -126,6 +135,7 @@ silver_trips AS (
            CAST(started_at AS DATE) AS ride_date
     FROM ranked_rides WHERE rn = 1
 )"""
+)
 
 SILVER_TRIPS_SQL = "WITH " + SILVER_TRIPS_CTE + "\nSELECT * FROM silver_trips"
 
