@@ -352,7 +352,7 @@ HOURLY_PROFILE_SQL = star_sql(
 # --- daily and monthly indicators ---------------------------------------------------------------
 
 
-def _member_counts() -> list[F.Column]:
+def member_counts() -> list[F.Column]:
     return [
         F.count("*").alias("total_rides"),
         F.count_if(F.col("user_type") == "member").alias("member_rides"),
@@ -360,7 +360,7 @@ def _member_counts() -> list[F.Column]:
     ]
 
 
-def _share(member: str, casual: str) -> F.Column:
+def member_share(member: str, casual: str) -> F.Column:
     return F.try_divide(F.col(member).cast("double"), F.nullif(F.col(member) + F.col(casual), F.lit(0)))
 
 
@@ -372,13 +372,13 @@ def daily_kpis(star: Star, origin=ORIGIN) -> DataFrame:
     rides = join_dimension(star.silver_trips, dist, "end_station_business_key", "left")
     return (
         rides.groupBy("ride_date")
-        .agg(*_member_counts(), F.avg("trip_minutes").alias("avg_trip_minutes"), F.avg("distance_km").alias("avg_distance_km"))
+        .agg(*member_counts(), F.avg("trip_minutes").alias("avg_trip_minutes"), F.avg("distance_km").alias("avg_distance_km"))
         .select(
             "ride_date",
             "total_rides",
             "member_rides",
             "casual_rides",
-            _share("member_rides", "casual_rides").alias("member_ratio"),
+            member_share("member_rides", "casual_rides").alias("member_ratio"),
             "avg_trip_minutes",
             "avg_distance_km",
         )
@@ -399,13 +399,13 @@ DAILY_KPIS_SQL = star_sql(
 
 def monthly_user_mix(star: Star) -> DataFrame:
     """Per ride month (yyyymm): member, casual and other rides and the member share."""
-    counts = star.silver_trips.groupBy(yyyymm("ride_date").alias("yyyymm")).agg(*_member_counts())
+    counts = star.silver_trips.groupBy(yyyymm("ride_date").alias("yyyymm")).agg(*member_counts())
     return counts.select(
         "yyyymm",
         "member_rides",
         "casual_rides",
         (F.col("total_rides") - F.col("member_rides") - F.col("casual_rides")).alias("other_rides"),
-        _share("member_rides", "casual_rides").alias("member_share"),
+        member_share("member_rides", "casual_rides").alias("member_share"),
     ).orderBy("yyyymm")
 
 

@@ -77,8 +77,12 @@ def silver_trips(ride_loads: DataFrame, bbox: BoundingBox = BBOX) -> DataFrame:
     return shape_trips(newest_valid_versions(ride_loads, bbox))
 
 
-def silver_weather_from_days(days: DataFrame) -> DataFrame:
-    """Per date, the whole row of the newest response (greatest fetched_at, then fetch_id)."""
+def silver_weather_from_days(days: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Per date, the whole row of the newest response (greatest fetched_at, then fetch_id).
+
+    Columns named in ``keep`` are carried after the silver columns.
+    """
+    keep = keep or []
     newest = latest_per_key(days, ["date"], ["fetched_at", "fetch_id"])
     renamed = newest.withColumnsRenamed(
         {
@@ -87,7 +91,7 @@ def silver_weather_from_days(days: DataFrame) -> DataFrame:
             "temperature_2m_mean": "temperature_mean",
         }
     )
-    return conform(renamed, SILVER_WEATHER)
+    return conform(renamed, SILVER_WEATHER + [(c, dict(days.dtypes)[c]) for c in keep])
 
 
 def silver_weather(weather_fetches: DataFrame) -> DataFrame:
