@@ -87,22 +87,23 @@ def open_star(spark: SparkSession, base: str) -> Star:
     return Star(**tables, location=base)
 
 
-def warehouse_star(spark: SparkSession, data_dir: str, root: str | None = None) -> Star:
+def warehouse_star(spark: SparkSession, data_dir: str, root: str | None = None, rebuild: bool = False) -> Star:
     """The star for the inputs in ``data_dir``, refreshed only when those inputs changed.
 
     Builds live under ``<root>/warehouse/<input digest>/``; ``root`` defaults to the session's
-    shared work folder.
+    shared work folder.  ``rebuild`` forces a new build, which then becomes the current one.
     """
     root = root or work_root(spark)
     digest = input_fingerprint(spark, data_dir, [RIDE_LOADS, WEATHER_FETCHES, HOLIDAY_LOADS])
     home = f"{root}/warehouse/{digest}"
     marker = f"{home}/_current"
     with _build_lock:
-        try:
-            build = spark.read.json(marker).first()["build"]
-            return open_star(spark, f"{home}/{build}")
-        except AnalysisException:
-            pass
+        if not rebuild:
+            try:
+                build = spark.read.json(marker).first()["build"]
+                return open_star(spark, f"{home}/{build}")
+            except AnalysisException:
+                pass
         build = uuid.uuid4().hex[:12]
         star = build_star(
             spark,
