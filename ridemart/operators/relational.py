@@ -93,9 +93,19 @@ def union_batches(frames: list[DataFrame]) -> DataFrame:
     return out
 
 
+_size_checks: dict[tuple[int, int], bool] = {}
+
+
 def row_count_at_most(df: DataFrame, limit: int) -> bool:
-    """True when ``df`` has at most ``limit`` rows (reads at most limit + 1 rows)."""
-    return df.limit(limit + 1).count() <= limit
+    """True when ``df`` has at most ``limit`` rows (reads at most limit + 1 rows).
+
+    Results are remembered per query plan (its semantic hash), so a dimension used by many
+    queries of one session is checked once.
+    """
+    key = (df.semanticHash(), limit)
+    if key not in _size_checks:
+        _size_checks[key] = df.limit(limit + 1).count() <= limit
+    return _size_checks[key]
 
 
 def join_dimension(

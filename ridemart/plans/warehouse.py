@@ -41,11 +41,17 @@ PARTITIONED = {"silver_trips": "ride_date", "fact_bike_ride": "started_at"}
 SORT_KEYS = {"silver_trips": ["ride_date", "ride_id"], "fact_bike_ride": ["start_date_id", "ride_id"]}
 
 _build_lock = threading.Lock()
+# Builds opened by this process, by build folder.
+_opened: dict[str, Star] = {}
 
 
 def open_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read a written warehouse table with its declared columns (partition column dropped)."""
-    return schemas.conform(spark.read.parquet(path), TABLE_FIELDS[name])
+    """Read a written warehouse table with its declared columns (partition column dropped).
+
+    The schema is given, so opening a table reads no file footers.
+    """
+    fields = TABLE_FIELDS[name] + ([(PARTITION_COLUMN, "int")] if name in PARTITIONED else [])
+    return schemas.conform(spark.read.schema(schemas.ddl(fields)).parquet(path), TABLE_FIELDS[name])
 
 
 def write_table(df: DataFrame, path: str, name: str) -> None:
@@ -82,9 +88,11 @@ def build_star(
 
 
 def open_star(spark: SparkSession, base: str) -> Star:
-    """Open a completed build."""
-    tables = {name: open_table(spark, f"{base}/{name}", name) for name in Star.table_names()}
-    return Star(**tables, location=base)
+    """Open a completed build (once per process; builds are never modified after completion)."""
+    if base not in _opened:
+        tables = {name: open_table(spark, f"{base}/{name}", name) for name in Star.table_names()}
+        _opened[base] = Star(**tables, location=base)
+    return _opened[base]
 
 
 def warehouse_star(spark: SparkSession, data_dir: str, root: str | None = None, rebuild: bool = False) -> Star:
@@ -100,7 +108,7 @@ def warehouse_star(spark: SparkSession, data_dir: str, root: str | None = None,
     with _build_lock:
         if not rebuild:
             try:
-                build = spark.read.json(marker).first()["build"]
+                build = spark.read.schema("build string").json(marker).first()["build"]
                 return open_star(spark, f"{home}/{build}")
             except AnalysisException:
                 pass
@@ -113,6 +121,7 @@ def warehouse_star(spark: SparkSession, data_dir: str, root: str | None = None,
             f"{home}/{build}",
         )
         spark.createDataFrame([(build,)], "build string").coalesce(1).write.mode("overwrite").json(marker)
+        _opened[f"{home}/{build}"] = star
         return star
 
 

@@ -24,21 +24,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def input_fingerprint(spark: SparkSession, data_dir: str, names: list[str]) -> str:
     """Digest of the given input tables' file paths, sizes and modification times.
 
-    The file listing is read through Spark's ``binaryFile`` source without file contents, so it
-    works on any file system the cluster can read.  A refresh keyed by this digest is rebuilt
-    whenever one of its inputs changes.
+    The file listing is read through Spark's ``binaryFile`` source without file contents (one
+    small job for all tables), so it works on any file system the cluster can read.  A refresh
+    keyed by this digest is rebuilt whenever one of its inputs changes.
     """
-    digests = []
-    for name in sorted(names):
-        listing = (
-            spark.read.format("binaryFile")
-            .option("recursiveFileLookup", "true")
-            .load(table_path(data_dir, name))
-            .select("path", "length", "modificationTime")
-        )
-        row = listing.agg(
-            F.count("*").alias("files"),
-            F.bit_xor(F.xxhash64("path", "length", "modificationTime")).alias("digest"),
-        ).first()
-        digests.append(f"{name}:{row['files']}:{row['digest']}")
-    return hashlib.sha1("\n".join(digests).encode()).hexdigest()[:16]
+    listing = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .load([table_path(data_dir, name) for name in sorted(names)])
+        .select("path", "length", "modificationTime")
+    )
+    row = listing.agg(
+        F.count("*").alias("files"),
+        F.bit_xor(F.xxhash64("path", "length", "modificationTime")).alias("digest"),
+    ).first()
+    key = f"{sorted(names)}:{row['files']}:{row['digest']}"
+    return hashlib.sha1(key.encode()).hexdigest()[:16]
