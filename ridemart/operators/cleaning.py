@@ -67,8 +67,21 @@ def reject_reason(bbox: BoundingBox = BBOX) -> Column:
 
 
 def is_valid_ride(bbox: BoundingBox = BBOX) -> Column:
-    """True for bronze ride rows that pass every validity rule."""
-    return reject_reason(bbox).isNull()
+    """True for bronze ride rows that pass every validity rule.
+
+    Written as plain conjuncts (not through ``reject_reason``) so the NULL checks and the
+    coordinate bounds are pushed into the Parquet scan and can skip row groups.
+    """
+    cond = F.col("ride_id").isNotNull() & (F.trim("ride_id") != "")
+    cond = cond & F.col("started_at").isNotNull() & F.col("ended_at").isNotNull()
+    cond = cond & (F.col("ended_at") >= F.col("started_at"))
+    cond = cond & F.col("start_station_name").isNotNull() & F.col("end_station_name").isNotNull()
+    for c in COORDINATES:
+        cond = cond & F.col(c).isNotNull() & ~F.isnan(c)
+    for lat, lng in (("start_lat", "start_lng"), ("end_lat", "end_lng")):
+        cond = cond & (F.col(lat) >= bbox.lat_min) & (F.col(lat) <= bbox.lat_max)
+        cond = cond & (F.col(lng) >= bbox.lng_min) & (F.col(lng) <= bbox.lng_max)
+    return cond
 
 
 def valid_rides(df: DataFrame, bbox: BoundingBox = BBOX) -> DataFrame:
