@@ -405,3 +405,21 @@ def publish_for_role_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every audience's datasets under the build's serving folder."""
     star = warehouse_star(spark, data_dir)
     return publish_for_role(spark, star, f"{_serving_root(star)}/published")
+
+
+def register_views(star: Star, masked: MaskedStar | None = None) -> list[str]:
+    """Name the star's tables and the serving views as temporary views for ``spark.sql``.
+
+    Returns the registered names.  Views are lazy: each query reads the written tables.
+    """
+    views = {name: getattr(star, name) for name in Star.table_names()}
+    views["v_bike_ride_full"] = v_bike_ride_full(star)
+    views["v_usage_daily_full"] = v_usage_daily_full(star)
+    if masked is not None:
+        for name in MASKED_TABLES:
+            views[name] = getattr(masked, name)
+        views["v_bike_ride_limited"] = v_bike_ride_limited(masked)
+        views["v_usage_daily_limited"] = v_usage_daily_limited(masked)
+    for name, df in views.items():
+        df.createOrReplaceTempView(name)
+    return sorted(views)

@@ -115,9 +115,13 @@ def fact_bike_ride(
     d_bike: DataFrame,
     d_weather: DataFrame,
     with_ride_month: bool = False,
+    with_start_station: bool = False,
 ) -> DataFrame:
     """One row per clean ride with keys to date, end station, rider type, bike type and weather.
 
+    ``with_start_station`` adds ``start_station_id``, the start station's key, for fleets with
+    many start stations (the default layout keys only the end station).
+
     Every dimension is joined by broadcast after a size check, so the ride-grain side is never
     shuffled.  Dimensions are built from these same rides, so the four inner joins drop nothing;
     weather is a left join and its key is NULL for days without weather.
@@ -138,7 +142,18 @@ def fact_bike_ride(
     fact = join_dimension(
         fact, d_weather.select(F.col("date").alias("ride_date"), "weather_id"), "ride_date", "left"
     )
-    out = conform(fact, FACT_BIKE_RIDE)
+    fields = list(FACT_BIKE_RIDE)
+    if with_start_station:
+        fact = join_dimension(
+            fact,
+            d_station.select(
+                F.col("station_business_key").alias("start_station_business_key"),
+                F.col("station_id").alias("start_station_id"),
+            ),
+            "start_station_business_key",
+        )
+        fields.insert(2, ("start_station_id", "bigint"))
+    out = conform(fact, fields)
     if with_ride_month:
         out = out.withColumn("ride_month", yyyymm("started_at"))
     return out
