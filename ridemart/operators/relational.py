@@ -93,7 +93,7 @@ def union_batches(frames: list[DataFrame]) -> DataFrame:
     return out
 
 
-_size_checks: dict[tuple[int, int], bool] = {}
+_size_checks: dict[tuple[str, int, int], bool] = {}
 
 
 def row_count_at_most(df: DataFrame, limit: int) -> bool:
@@ -102,7 +102,7 @@ def row_count_at_most(df: DataFrame, limit: int) -> bool:
     Results are remembered per query plan (its semantic hash), so a dimension used by many
     queries of one session is checked once.
     """
-    key = (df.semanticHash(), limit)
+    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), limit)
     if key not in _size_checks:
         _size_checks[key] = df.limit(limit + 1).count() <= limit
     return _size_checks[key]

@@ -41,8 +41,8 @@ PARTITIONED = {"silver_trips": "ride_date", "fact_bike_ride": "started_at"}
 SORT_KEYS = {"silver_trips": ["ride_date", "ride_id"], "fact_bike_ride": ["start_date_id", "ride_id"]}
 
 _build_lock = threading.Lock()
-# Builds opened by this process, by build folder.
-_opened: dict[str, Star] = {}
+# Builds opened by this process, by (Spark application, build folder).
+_opened: dict[tuple[str, str], Star] = {}
 
 
 def open_table(spark: SparkSession, path: str, name: str) -> DataFrame:
@@ -89,10 +89,11 @@ def build_star(
 
 def open_star(spark: SparkSession, base: str) -> Star:
     """Open a completed build (once per process; builds are never modified after completion)."""
-    if base not in _opened:
+    key = (spark.sparkContext.applicationId, base)
+    if key not in _opened:
         tables = {name: open_table(spark, f"{base}/{name}", name) for name in Star.table_names()}
-        _opened[base] = Star(**tables, location=base)
-    return _opened[base]
+        _opened[key] = Star(**tables, location=base)
+    return _opened[key]
 
 
 def warehouse_star(spark: SparkSession, data_dir: str, root: str | None = None, rebuild: bool = False) -> Star:
@@ -121,7 +122,7 @@ def warehouse_star(spark: SparkSession, data_dir: str, root: str | None = None,
             f"{home}/{build}",
         )
         spark.createDataFrame([(build,)], "build string").coalesce(1).write.mode("overwrite").json(marker)
-        _opened[f"{home}/{build}"] = star
+        _opened[(spark.sparkContext.applicationId, f"{home}/{build}")] = star
         return star
 
 
