@@ -69,9 +69,35 @@ def trips_high_water_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- upsert replay ------------------------------------------------------------------------------
 
-# Hidden version columns kept in the target so merges compare versions, not arrival order.
-VERSION_COLUMNS = ["_ingested_at", "_end_station_id", "_start_station_id", "_load_id"]
-TARGET_ORDER = ["_ingested_at", "ended_at", "_end_station_id", "_start_station_id", "_load_id"]
+# Hidden version columns kept in the target so merges compare versions, not arrival order:
+# the raw bronze fields of the version order that the clean layout renames or fills in.
+VERSION_COLUMNS = [
+    "_ingested_at",
+    "_end_station_id",
+    "_start_station_id",
+    "_load_id",
+    "_member_casual",
+    "_bike_type",
+    "_source_file",
+]
+# The clean table's version order, restated over target columns.
+TARGET_ORDER = [
+    "_ingested_at",
+    "ended_at",
+    "_end_station_id",
+    "_start_station_id",
+    "_load_id",
+    "started_at",
+    "end_station_name",
+    "start_station_name",
+    "end_lat",
+    "end_lng",
+    "start_lat",
+    "start_lng",
+    "_member_casual",
+    "_bike_type",
+    "_source_file",
+]
 
 
 def upsert_batch(rides: DataFrame) -> DataFrame:
@@ -83,6 +109,9 @@ def upsert_batch(rides: DataFrame) -> DataFrame:
         F.col("end_station_id").alias("_end_station_id"),
         F.col("start_station_id").alias("_start_station_id"),
         F.col("load_id").alias("_load_id"),
+        F.col("member_casual").alias("_member_casual"),
+        F.col("bike_type").alias("_bike_type"),
+        F.col("source_file").alias("_source_file"),
     )
     shaped = shape_trips(renamed, keep=VERSION_COLUMNS)
     return shaped.withColumn(PARTITION, yyyymm("ride_date"))

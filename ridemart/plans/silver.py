@@ -127,7 +127,10 @@ ranked_rides AS (
     SELECT *, row_number() OVER (
         PARTITION BY ride_id
         ORDER BY _ingested_at DESC NULLS LAST, ended_at DESC NULLS LAST, end_station_id DESC NULLS LAST,
-                 start_station_id DESC NULLS LAST, load_id DESC NULLS LAST) AS rn
+                 start_station_id DESC NULLS LAST, load_id DESC NULLS LAST, started_at DESC NULLS LAST,
+                 end_station_name DESC NULLS LAST, start_station_name DESC NULLS LAST, end_lat DESC NULLS LAST,
+                 end_lng DESC NULLS LAST, start_lat DESC NULLS LAST, start_lng DESC NULLS LAST,
+                 member_casual DESC NULLS LAST, bike_type DESC NULLS LAST, source_file DESC NULLS LAST) AS rn
     FROM valid_rides
 ),
 silver_trips AS (

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import functools
 import hashlib
+import pathlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,12 +23,23 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+@functools.lru_cache(maxsize=1)
+def code_digest() -> str:
+    """Digest of this library's source files, so outputs built by other code are never reused."""
+    root = pathlib.Path(__file__).resolve().parent.parent
+    h = hashlib.sha1()
+    for path in sorted(root.rglob("*.py")):
+        h.update(str(path.relative_to(root)).encode())
+        h.update(path.read_bytes())
+    return h.hexdigest()[:12]
+
+
 def input_fingerprint(spark: SparkSession, data_dir: str, names: list[str]) -> str:
     """Digest of the given input tables' file paths, sizes and modification times.
 
     The file listing is read through Spark's ``binaryFile`` source without file contents (one
     small job for all tables), so it works on any file system the cluster can read.  A refresh
-    keyed by this digest is rebuilt whenever one of its inputs changes.
+    keyed by this digest is rebuilt whenever one of its inputs or the library's code changes.
     """
     listing = (
         spark.read.format("binaryFile")
@@ -38,5 +51,5 @@ def input_fingerprint(spark: SparkSession, data_dir: str, names: list[str]) -> s
         F.count("*").alias("files"),
         F.bit_xor(F.xxhash64("path", "length", "modificationTime")).alias("digest"),
     ).first()
-    key = f"{sorted(names)}:{row['files']}:{row['digest']}"
+    key = f"{sorted(names)}:{row['files']}:{row['digest']}:{code_digest()}"
     return hashlib.sha1(key.encode()).hexdigest()[:16]

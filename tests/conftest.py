@@ -27,7 +27,8 @@ def spark():
         "ridemart-tests",
         {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"},
     )
-    session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ridemart-tests-"))
+    if not session.conf.get("spark.checkpoint.dir", None):
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ridemart-tests-"))
     yield session
     session.stop()
 
