@@ -144,6 +144,16 @@ def load_reconciliation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_reconciliation(read_table(spark, data_dir, RIDE_LOADS))
 
 
+def takes_several_values(col: str) -> F.Column:
+    """Aggregate: True when ``col`` takes more than one value in the group, NULL counting as one.
+
+    Plain min/max/count aggregates, so the check needs no per-value expansion of the rows.
+    """
+    c = F.col(col)
+    mixed_null = (F.count(c) > 0) & (F.count(c) < F.count(F.lit(1)))
+    return (F.min(c) != F.max(c)) | mixed_null
+
+
 def ride_version_changes(ride_loads: DataFrame) -> DataFrame:
     """Rides delivered in two or more loads: loads, distinct versions and which fields changed.
 
@@ -159,9 +169,9 @@ def ride_version_changes(ride_loads: DataFrame) -> DataFrame:
             F.count_distinct(F.struct(*fields)).alias("versions"),
             F.min("_ingested_at").alias("first_ingested_at"),
             F.max("_ingested_at").alias("last_ingested_at"),
-            (F.count_distinct(F.struct("started_at")) > 1).alias("start_changed"),
-            (F.count_distinct(F.struct("ended_at")) > 1).alias("end_changed"),
-            (F.count_distinct(F.struct("end_station_id")) > 1).alias("end_station_changed"),
+            F.coalesce(takes_several_values("started_at"), F.lit(False)).alias("start_changed"),
+            F.coalesce(takes_several_values("ended_at"), F.lit(False)).alias("end_changed"),
+            F.coalesce(takes_several_values("end_station_id"), F.lit(False)).alias("end_station_changed"),
         )
         .where(F.col("loads") >= 2)
         .orderBy("ride_id")
