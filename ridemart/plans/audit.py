@@ -144,6 +144,9 @@ def load_reconciliation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_reconciliation(read_table(spark, data_dir, RIDE_LOADS))
 
 
+TEXT_FIELDS = {name for name, dtype in RIDE_FIELDS if dtype == "string"}
+
+
 def takes_several_values(col: str) -> F.Column:
     """Aggregate: True when ``col`` takes more than one value in the group, NULL counting as one.
 
@@ -151,7 +154,11 @@ def takes_several_values(col: str) -> F.Column:
     """
     c = F.col(col)
     mixed_null = (F.count(c) > 0) & (F.count(c) < F.count(F.lit(1)))
-    return (F.min(c) != F.max(c)) | mixed_null
+    # Text is compared through a 64-bit hash so the aggregate keeps fixed-width buffers (a
+    # hash aggregate instead of a sort-based one); a collision would need two distinct ids of
+    # one ride with equal 64-bit hashes.
+    value = F.when(c.isNotNull(), F.xxhash64(c)) if col in TEXT_FIELDS else c
+    return (F.min(value) != F.max(value)) | mixed_null
 
 
 def ride_version_changes(ride_loads: DataFrame) -> DataFrame:
