@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridemart.functions.columns import (
@@ -703,3 +703,69 @@ station_name_conflicts_job = on_star(station_name_conflicts)
 weather_coverage_gaps_job = on_star(weather_coverage_gaps)
 calendar_coverage_gaps_job = on_star(calendar_coverage_gaps)
 high_water_marks_job = on_star(high_water_marks)
+
+
+def station_rebalancing_needs(star: Star) -> DataFrame:
+    """Per station and day: the bikes that must be docked at the start of the day so no departure
+    finds the station empty, and the free docks needed so no arrival finds it full.
+
+    Every clean ride departs its start station at ``started_at`` and arrives at its end station
+    at ``ended_at``, each on its own calendar day.  Events are first summed per station and
+    minute (partial aggregation, so a busy station is reduced map-side to at most 1440 rows a
+    day); the running balance at the end of each minute then gives the deepest deficit
+    (``bikes_needed``) and the highest surplus (``docks_needed``) of the day.
+    """
+    t = star.silver_trips.where(F.col("ended_at").isNotNull())
+    events = t.select(
+        F.inline(
+            F.array(
+                F.struct(
+                    F.col("start_station_business_key").alias("station_business_key"),
+                    F.col("started_at").alias("event_at"),
+                    F.lit(1).alias("d"),
+                    F.lit(0).alias("a"),
+                ),
+                F.struct(
+                    F.col("end_station_business_key").alias("station_business_key"),
+                    F.col("ended_at").alias("event_at"),
+                    F.lit(0).alias("d"),
+                    F.lit(1).alias("a"),
+                ),
+            )
+        )
+    )
+    minutes = events.groupBy(
+        "station_business_key", F.to_date("event_at").alias("ride_date"), F.date_trunc("minute", "event_at").alias("minute")
+    ).agg(F.sum("d").alias("d"), F.sum("a").alias("a"))
+    by_minute = Window.partitionBy("station_business_key", "ride_date").orderBy("minute").rowsBetween(
+        Window.unboundedPreceding, 0
+    )
+    running = minutes.withColumn("balance", F.sum(F.col("a") - F.col("d")).over(by_minute))
+    return (
+        running.groupBy("station_business_key", "ride_date")
+        .agg(
+            F.sum("d").cast("bigint").alias("departures"),
+            F.sum("a").cast("bigint").alias("arrivals"),
+            F.greatest(F.lit(0), -F.min("balance")).cast("bigint").alias("bikes_needed"),
+            F.greatest(F.lit(0), F.max("balance")).cast("bigint").alias("docks_needed"),
+        )
+        .withColumn("net_flow", F.col("arrivals") - F.col("departures"))
+        .select("station_business_key", "ride_date", "departures", "arrivals", "net_flow", "bikes_needed", "docks_needed")
+        .orderBy("station_business_key", "ride_date")
+    )
+
+
+STATION_REBALANCING_NEEDS_SQL = star_sql(
+    "SELECT station_business_key, ride_date, CAST(sum(d) AS BIGINT) AS departures, CAST(sum(a) AS BIGINT) AS arrivals, "
+    "CAST(sum(a) - sum(d) AS BIGINT) AS net_flow, CAST(greatest(0, -min(balance)) AS BIGINT) AS bikes_needed, "
+    "CAST(greatest(0, max(balance)) AS BIGINT) AS docks_needed FROM ("
+    "SELECT *, sum(a - d) OVER (PARTITION BY station_business_key, ride_date ORDER BY minute "
+    "ROWS UNBOUNDED PRECEDING) AS balance FROM ("
+    "SELECT station_business_key, CAST(event_at AS DATE) AS ride_date, date_trunc('minute', event_at) AS minute, "
+    "sum(d) AS d, sum(a) AS a FROM ("
+    "SELECT start_station_business_key AS station_business_key, started_at AS event_at, 1 AS d, 0 AS a FROM silver_trips "
+    "UNION ALL SELECT end_station_business_key, ended_at, 0, 1 FROM silver_trips) GROUP BY ALL)) "
+    "GROUP BY ALL ORDER BY 1, 2"
+)
+
+station_rebalancing_needs_job = on_star(station_rebalancing_needs)
