@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ridemart.llm.words import slices, utf8
+from ridemart.llm.words import count_values, slices, utf8
 from ridemart.sources.tables import read_table
 
 UNKNOWN = "und"
@@ -54,19 +54,12 @@ def _grams(data: np.ndarray, offsets: np.ndarray, owner: np.ndarray, shift: int)
     return np.concatenate([one, two, three])
 
 
-def _counted(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct values in order, and how often each occurs."""
-    values = np.sort(values)
-    first = np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]])) if len(values) else np.zeros(0, int)
-    return values[first], np.diff(np.append(first, len(values)))
-
-
 def _count_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         labels = batch.column("lang").dictionary_encode()
         codes = labels.indices.to_numpy(zero_copy_only=False)
         data, offsets = utf8(batch.column("text"))
-        found = [_counted(_grams(d, o, codes[i : i + len(o) - 1], 26)) for i, d, o in slices(data, offsets)]
+        found = [count_values(_grams(d, o, codes[i : i + len(o) - 1], 26)) for i, d, o in slices(data, offsets)]
         values = np.concatenate([v for v, _ in found]) if found else np.zeros(0, np.uint64)
         counts = np.concatenate([c for _, c in found]) if found else np.zeros(0, np.int64)
         yield pa.RecordBatch.from_arrays(
@@ -114,7 +107,7 @@ def identify(text: Column | str, profiles: dict[str, list[int]], size: int = PRO
         data, offsets = utf8(texts)
         for i, d, o in slices(data, offsets) if names else ():
             docs = len(o) - 1
-            values, counts = _counted(_grams(d, o, np.arange(docs), 26))
+            values, counts = count_values(_grams(d, o, np.arange(docs), 26))
             owner, gram = values >> np.uint64(26), values & np.uint64((1 << 26) - 1)
             fewer = np.uint64(_COUNT_LIMIT) - np.minimum(counts, _COUNT_LIMIT).astype(np.uint64)
             ranked = np.sort(owner << np.uint64(46) | fewer << np.uint64(26) | gram)

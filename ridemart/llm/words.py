@@ -18,7 +18,7 @@ SLICE_BYTES = 1 << 20
 _rng = np.random.Generator(np.random.PCG64(20240101))
 _VALUE = _rng.integers(1, 2**63, 256, dtype=np.uint64)
 _VALUE[ord("A") : ord("Z") + 1] = _VALUE[ord("a") : ord("z") + 1]
-_FACTORS = _rng.integers(1, 2**63, 64, dtype=np.uint64) | np.uint64(1)
+FACTORS = _rng.integers(1, 2**63, 64, dtype=np.uint64) | np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE_BASE = pow(_BASE, -1, 2**64)
 
@@ -51,6 +51,13 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
+def count_values(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct values in order, and how often each occurs."""
+    values = np.sort(values)
+    first = np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]])) if len(values) else np.zeros(0, int)
+    return values[first], np.diff(np.append(first, len(values)))
+
+
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts end to end, and the offset of each text (one more than texts)."""
     texts = texts.cast(pa.large_string()).fill_null("")
@@ -118,6 +125,6 @@ def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     keep = (at + size <= last) | (at == words.first[words.text])
     total = np.zeros(n, np.uint64)
     for k in range(size):
-        part = words.hash[k:] * _FACTORS[k]
+        part = words.hash[k:] * FACTORS[k]
         total[: n - k] += np.where(at[k:] < last[: n - k], part, np.uint64(0))
     return mix(total[keep]), words.text[keep]
