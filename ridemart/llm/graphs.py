@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ridemart.session import work_root
@@ -16,6 +16,13 @@ def cut(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def cut_counted(df: DataFrame) -> tuple[DataFrame, int]:
+    """``cut``, with the number of rows, counted on the way."""
+    seen = Observation()
+    kept = cut(df.observe(seen, F.count(F.lit(1)).alias("rows")))
+    return kept, seen.get["rows"]
+
+
 def components(links: DataFrame) -> DataFrame:
     """The component of every node in ``links`` (columns a, b): node, component.
 
@@ -32,14 +39,17 @@ def components(links: DataFrame) -> DataFrame:
             return joined.where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
         return joined.select(F.col("b").alias("a"), F.col("least").alias("b")).union(least).where("a > b").distinct()
 
-    edges = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    edges, before = cut(edges), None
-    while True:
-        now = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
-        if now == before or not now[0]:
-            break
+    def settle(edges: DataFrame) -> tuple[DataFrame, dict]:
+        seen = Observation()
+        digest = F.bit_xor(F.xxhash64("a", "b")).alias("digest")
+        return cut(edges.observe(seen, F.count(F.lit(1)).alias("rows"), digest)), seen.get
+
+    pairs = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    edges, now = settle(pairs.distinct())
+    before = None
+    while now["rows"] and now != before:
         before = now
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        edges = cut(hang(hang(both, greater=True), greater=False))
+        edges, now = settle(hang(hang(both, greater=True), greater=False))
     named = edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
     return named.union(edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())

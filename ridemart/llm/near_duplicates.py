@@ -8,9 +8,10 @@
 3. Slots are joined into bands.  Texts that agree in a whole band meet in a bucket.
 4. In each bucket one text, the one that meets most others, is compared with the rest by the
    exact Jaccard similarity of the shingle sets.  Then it leaves the bucket.  This is repeated,
-   with twice as many texts leaving each time, while a bucket holds texts that aren't yet in one
+   with more texts leaving each time, while a bucket holds texts that aren't yet in one
    class.  So all pairs of a large group are never listed, and yet no pair is left out that
-   could join two classes.
+   could join two classes.  After the first step, shingles that only one of the remaining texts
+   has bound how similar it can be to any other, which rules out most pairs unseen.
 
 With 20 bands of 4 slots, two texts with a similarity of 0.8 share no bucket in 3 of 100,000
 cases.
@@ -24,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridemart.llm.graphs import components, cut
+from ridemart.llm.graphs import components, cut, cut_counted
 from ridemart.llm.words import FACTORS, count_values, hash_words, mix, shingles, slices, utf8
 from ridemart.sources.tables import read_table
 
@@ -32,6 +33,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS = 20
 BAND_SLOTS = 4
+# How many times as many texts leave a bucket in each step as in the one before.
+LEAVING_GROWTH = 64
 _LATE = np.uint64(2**64 - 1)
 
 
@@ -86,23 +89,33 @@ def _sketch(texts: pa.Array) -> pa.Array:
 
 def _shingle_set(texts: pa.Array) -> pa.Array:
     """Each text's shingle set as sorted 32-bit hashes."""
-    out = []
+    out = [np.zeros(0, np.uint32)]
+    sizes = [np.zeros(1, np.int64)]
     for _, d, o in slices(*utf8(texts)):
         items, owner, _ = _weighted_sets(d, o)
         first = np.searchsorted(owner, np.arange(len(o)))
-        short = (items >> np.uint64(20)).astype(np.uint32)
-        out += [short[a:b].tobytes() for a, b in zip(first[:-1], first[1:])]
-    return pa.array(out, pa.binary())
+        out.append((items >> np.uint64(20)).astype(np.uint32))
+        sizes.append(np.diff(first))
+    ends = np.cumsum(np.concatenate(sizes)).astype(np.int32)
+    return pa.ListArray.from_arrays(ends, pa.array(np.concatenate(out).view(np.int32)))
 
 
 def _jaccard(left: pa.Array, right: pa.Array) -> pa.Array:
-    def one(a: bytes, b: bytes) -> float:
-        a, b = np.frombuffer(a, np.uint32), np.frombuffer(b, np.uint32)
+    def common(a: np.ndarray, b: np.ndarray) -> int:
         both = np.sort(np.concatenate([a, b]))
-        common = int(np.count_nonzero(both[1:] == both[:-1]))
-        return common / max(1, len(both) - common)
+        return int(np.count_nonzero(both[1:] == both[:-1]))
 
-    return pa.array([one(a.as_py(), b.as_py()) for a, b in zip(left, right)], pa.float64())
+    (a, i), (b, j) = ((x.values.to_numpy(), x.offsets.to_numpy()) for x in (left, right))
+    same = np.array([common(a[i[k] : i[k + 1]], b[j[k] : j[k + 1]]) for k in range(len(left))], np.float64)
+    return pa.array(same / np.maximum(1, np.diff(i) + np.diff(j) - same))
+
+
+def _with_shared(live: DataFrame, sets: DataFrame) -> DataFrame:
+    """Sets ``shared`` to how many of a text's shingles any other text in ``live`` has as well."""
+    items = sets.join(live.select("node").distinct(), "node").select("node", F.explode("set").alias("item"))
+    lone = items.groupBy("item").agg(F.count("*").alias("n"), F.min("node").alias("node")).where("n = 1")
+    lone = lone.groupBy("node").agg(F.count("*").alias("lone"))
+    return live.join(lone, "node", "left").withColumn("shared", F.col("size") - F.coalesce("lone", F.lit(0)))
 
 
 def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -126,31 +139,30 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY)
     central = meetings.groupBy("node").agg(F.sum("met").alias("central"))
     wanted = central.select(F.col("node").alias("doc_id"))
     sets = documents.select("doc_id", "text").join(wanted, "doc_id")
-    sets = cut(sets.select(F.col("doc_id").alias("node"), F.arrow_udf(_shingle_set, "binary")("text").alias("set")))
-    live = cut(meetings.drop("met").join(central, "node").withColumn("class", F.col("node")))
-    classes, leaving = None, 1
-    while not live.isEmpty():
-        share = F.pmod(F.xxhash64("node"), F.lit(leaving))
-        leader = F.max(F.struct("central", "node", "size", "class")).alias("l")
-        leaders = live.groupBy("bucket", share.alias("share")).agg(leader).select(
-            "bucket", F.col("l.node").alias("a"), F.col("l.size").alias("a_size"), F.col("l.class").alias("a_class")
-        )
-        alike = F.least("size", "a_size") >= similarity * F.greatest("size", "a_size")
+    sets = cut(sets.select(F.col("doc_id").alias("node"), F.arrow_udf(_shingle_set, "array<int>")("text").alias("set")))
+    live = cut(meetings.drop("met").join(central, "node").withColumns({"class": F.col("node"), "shared": F.col("size")}))
+    classes, leaving, rows = None, 1, meetings.count()
+    while rows:
+        share = F.pmod(F.xxhash64("node"), F.lit(leaving)).alias("share")
+        leader = F.max(F.struct("central", "node", "size", "class", "shared")).alias("l")
+        leaders = live.groupBy("bucket", share).agg(leader).select("bucket", "l.*").drop("central")
+        leaders = leaders.toDF("bucket", "a", "a_size", "a_class", "a_shared")
+        most = F.least("size", "a_size", "shared", "a_shared")  # shingles that both can have
+        alike = most >= similarity * (F.col("size") + F.col("a_size") - most)
         pairs = live.join(leaders, "bucket").where(alike & (F.col("class") != F.col("a_class")))
-        pairs = pairs.groupBy("a", F.col("node").alias("b")).agg(
-            F.first("a_class").alias("a_class"), F.first("class").alias("b_class")
-        )
+        pairs = pairs.select("a", F.col("node").alias("b"), "a_class", F.col("class").alias("b_class")).distinct()
         near = pairs.join(sets.toDF("a", "a_set"), "a").join(sets.toDF("b", "b_set"), "b")
         near = near.where(F.arrow_udf(_jaccard, "double")("a_set", "b_set") >= similarity)
         found = components(near.select(F.col("a_class").alias("a"), F.col("b_class").alias("b")))
-        classes = cut(_renamed(classes, found))
+        classes = found if classes is None else cut(_renamed(classes, found))
         left = live.join(leaders.select("bucket", F.col("a").alias("node")), ["bucket", "node"], "left_anti")
         left = left.join(found.toDF("class", "new"), "class", "left").withColumn("class", F.coalesce("new", "class"))
-        left = left.drop("new")
-        mixed = live.join(found.toDF("class", "new"), "class", "left").groupBy("bucket")
-        mixed = mixed.agg(F.min(F.coalesce("new", "class")).alias("x"), F.max(F.coalesce("new", "class")).alias("y"))
-        live = cut(left.join(mixed.where("x < y").select("bucket"), "bucket", "left_semi").select(live.columns))
-        leaving *= 2
+        if leaving == 1:
+            left = _with_shared(cut(left.select(live.columns)), sets).where(F.col("shared") >= similarity * F.col("size"))
+        mixed = left.groupBy("bucket").agg(F.min("class").alias("least"), F.max("class").alias("greatest"))
+        left = left.join(mixed.where("least < greatest").select("bucket"), "bucket", "left_semi")
+        live, rows = cut_counted(left.select(live.columns))
+        leaving *= LEAVING_GROWTH
     if classes is None:
         return members.select("doc_id", F.col("node").alias("class_id"))
     named = members.join(classes.toDF("node", "class_id"), "node", "left")
