@@ -11,7 +11,7 @@ import pyarrow as pa
 class WordPool:
     """Ids of the words seen so far; forgets them all once there are more than ``limit``."""
 
-    def __init__(self, encode_new: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], limit: int = 200_000):
+    def __init__(self, encode_new: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], limit: int = 600_000):
         """``encode_new`` gives the ids of new words end to end, and how many each word has."""
         self.encode_new, self.limit = encode_new, limit
         self.clear()

@@ -89,7 +89,7 @@ def train_dictionary(documents: DataFrame, tokenizer: str) -> bytes:
     ids = encode_texts(pa.array([r["text"] for r in rows], pa.string()), tokenizer)
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, [x.tobytes() for x in ids]).as_bytes()
-    except zstandard.ZstdError:
+    except (zstandard.ZstdError, ValueError):
         return b""
 
 
