@@ -82,7 +82,9 @@ def holiday_calendar(
 ) -> DataFrame:
     """Flag each date: ``is_national_holiday`` for federal holidays (actual or observed day) and
     ``is_new_york_holiday`` for state holidays that are not also federal."""
-    years = dates.select(F.year("date").alias("year")).distinct()
+    # A New Year's Day on a Saturday is observed in the year before.
+    year = F.year("date")
+    years = dates.select(F.explode(F.array(year, year + 1)).alias("year")).distinct()
     federal = holiday_dates(years, federal_rules).select("date", F.lit(1).alias("_federal")).distinct()
     state = holiday_dates(years, state_rules).select("date", F.lit(1).alias("_state")).distinct()
     flagged = join_dimension(join_dimension(dates.select("date").distinct(), federal, "date", "left"), state, "date", "left")
