@@ -19,12 +19,11 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridemart.llm.pool import WordPool
 from ridemart.sources.tables import read_table
 
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
-# Distinct words whose encodings a worker keeps between batches.
-CACHED_WORDS = 200_000
 _NONE = np.iinfo(np.int64).max
 
 
@@ -45,7 +44,7 @@ class Encoder:
         self.size, self.bytes = size, np.array([p.piece_to_id(f"<0x{b:02X}>") for b in range(256)])
         score = np.array([p.get_score(i) for i in range(size)])
         # Pieces in order of merging: the best score has rank 0, equal scores share a rank.
-        self.rank = np.unique(-score, return_inverse=True)[1]
+        self.rank = np.append(np.unique(-score, return_inverse=True)[1], _NONE)
         self.symbol = np.arange(0x110000) + size
         pairs, single = {}, set()
         for piece, i in pieces.items():
@@ -63,23 +62,27 @@ class Encoder:
         line = "" if any("\n" in x for x in pieces) else "\n"
         self.word = re.compile(f"{SPACE}+[^{SPACE}{line}]*|[^{SPACE}{line}]+" + (f"|{line}+" if line else ""))
         self.run = max((len(x) for x in pieces if not x.strip(SPACE)), default=1)
-        self.clear()
-
-    def clear(self) -> None:
-        self.known: dict[str, int] = {}
-        self.ids, self.sizes = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.pool = WordPool(self.merge)
+
+    def joined(self, symbols: np.ndarray, owner: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """The piece that each symbol forms with the next one of its word, or -1."""
+        after = np.minimum(at + 1, len(symbols) - 1)
+        left, right = symbols[at], symbols[after]
+        usable = np.flatnonzero((owner[at] == owner[after]) & (after > at) & (left < self.size) & (right < self.size))
+        pair = left[usable] * self.size + right[usable]
+        place = np.minimum(np.searchsorted(self.pair, pair), len(self.pair) - 1)
+        out = np.full(len(at), -1)
+        out[usable] = np.where(self.pair[place] == pair, self.merged[place], -1)
+        return out
 
     def merge(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of the given words end to end, and how many belong to each word."""
         symbols = self.symbol[np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)]
         owner = np.repeat(np.arange(len(words)), [len(w) for w in words])
         done_symbols, done_owners = [], []
+        target = self.joined(symbols, owner, np.arange(len(symbols)))
         while len(symbols):
-            pair = symbols[:-1] * self.size + symbols[1:]
-            at = np.minimum(np.searchsorted(self.pair, pair), len(self.pair) - 1)
-            joins = (self.pair[at] == pair) & (owner[:-1] == owner[1:])
-            joins &= (symbols[:-1] < self.size) & (symbols[1:] < self.size)
-            rank = np.append(np.where(joins, self.rank[self.merged[at]], _NONE), _NONE)
+            rank = self.rank[target]
             first = np.flatnonzero(np.append(True, owner[1:] != owner[:-1]))
             sizes = np.diff(np.append(first, len(owner)))
             best = np.repeat(np.minimum.reduceat(rank, first), sizes)
@@ -88,19 +91,22 @@ class Encoder:
                 done_symbols.append(symbols[over])
                 done_owners.append(owner[over])
             chosen = np.flatnonzero((rank == best) & ~over)
-            target = self.merged[at[chosen]]
+            piece = target[chosen]
             # Of occurrences that overlap, every other one counts; some pieces take only the first.
             apart = np.append(True, np.diff(chosen) > 1)[: len(chosen)]
             start = np.maximum.accumulate(np.where(apart, np.arange(len(chosen)), 0))
             keep = (np.arange(len(chosen)) - start) % 2 == 0
             leading = np.append(True, np.diff(owner[chosen]) > 0)[: len(chosen)]
             lead = np.maximum.accumulate(np.where(leading, np.arange(len(chosen)), 0))
-            keep &= leading | ~self.one_by_one[target[lead]]
-            chosen, target = chosen[keep], target[keep]
-            symbols[chosen] = target
+            keep &= leading | ~self.one_by_one[piece[lead]]
+            chosen = chosen[keep]
+            symbols[chosen] = piece[keep]
             left = ~over
             left[chosen + 1] = False
-            symbols, owner = symbols[left], owner[left]
+            symbols, owner, target = symbols[left], owner[left], target[left]
+            changed = np.cumsum(left)[chosen] - 1
+            changed = np.concatenate([changed, changed[changed > 0] - 1])
+            target[changed] = self.joined(symbols, owner, changed)
         symbols, owner = np.concatenate(done_symbols), np.concatenate(done_owners)
         order = np.argsort(owner, kind="stable")
         symbols, owner = symbols[order], owner[order]
@@ -127,24 +133,7 @@ class Encoder:
         return out
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        if len(self.known) > CACHED_WORDS:
-            self.clear()
-        found, counts = [], []
-        for text in texts:
-            words = self.words(text.as_py() or "")
-            found += words
-            counts.append(len(words))
-        new = list(dict.fromkeys(w for w in found if w not in self.known))
-        if new:
-            ids, sizes = self.merge(new)
-            self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
-            self.ids, self.sizes = np.append(self.ids, ids), np.append(self.sizes, sizes)
-        starts = np.append(0, np.cumsum(self.sizes))
-        word = np.fromiter(map(self.known.__getitem__, found), np.int64, len(found))
-        ends = np.append(0, np.cumsum(self.sizes[word]))
-        place = np.arange(ends[-1]) + np.repeat(starts[word] - ends[:-1], self.sizes[word])
-        texts_end = ends[np.append(0, np.cumsum(counts)).astype(np.int64)]
-        return pa.ListArray.from_arrays(texts_end.astype(np.int32), pa.array(self.ids[place].astype(np.int32)))
+        return self.pool.lists([self.words(t.as_py() or "") for t in texts])
 
 
 @functools.lru_cache(maxsize=2)
@@ -167,8 +156,9 @@ def decode(ids: Column | str, model: bytes) -> Column:
     """Texts of a column of piece ids; null ids give an empty text."""
 
     def texts(values: pa.Array) -> pa.Array:
-        lists = [x or [] for x in values.to_pylist()]
-        return pa.array(_encoder(model).processor.decode(lists) if lists else [], pa.string())
+        ids, ends = values.values.to_numpy(), values.offsets.to_numpy()
+        decode_one = _encoder(model).processor.decode
+        return pa.array([decode_one(ids[a:b].tolist()) if b > a else "" for a, b in zip(ends[:-1], ends[1:])], pa.string())
 
     return F.arrow_udf(lambda values: _in_parts(texts, values), "string")(ids)
 
