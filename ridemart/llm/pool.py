@@ -3,11 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
 
 
+class _Numbers(dict):
+    """Numbers words in the order in which they are first asked for."""
+
+    def __missing__(self, word: str) -> int:
+        self[word] = number = len(self)
+        return number
+
+
 class WordPool:
     """Ids of the words seen so far; forgets them all once there are more than ``limit``."""
 
@@ -17,21 +26,20 @@ class WordPool:
         self.clear()
 
     def clear(self) -> None:
-        self.known: dict[str, int] = {}
+        self.known = _Numbers()
         self.ids, self.sizes = np.zeros(0, np.int64), np.zeros(0, np.int64)
 
     def lists(self, texts: list[list[str]]) -> pa.Array:
         """The ids of each text, given as its words."""
         if len(self.known) > self.limit:
             self.clear()
-        found = [word for text in texts for word in text]
-        new = list(set(found).difference(self.known))
-        if new:
+        before, n = len(self.known), sum(map(len, texts))
+        word = np.fromiter(map(self.known.__getitem__, chain.from_iterable(texts)), np.int64, n)
+        if len(self.known) > before:
+            new = list(islice(reversed(self.known), len(self.known) - before))[::-1]
             ids, sizes = self.encode_new(new)
-            self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
             self.ids, self.sizes = np.append(self.ids, ids), np.append(self.sizes, sizes)
         starts = np.append(0, np.cumsum(self.sizes))
-        word = np.fromiter(map(self.known.__getitem__, found), np.int64, len(found))
         ends = np.append(0, np.cumsum(self.sizes[word]))
         place = np.arange(ends[-1]) + np.repeat(starts[word] - ends[:-1], self.sizes[word])
         texts_end = ends[np.append(0, np.cumsum([len(t) for t in texts])).astype(np.int64)]

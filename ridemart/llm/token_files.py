@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import functools
 import os
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -24,6 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
 from ridemart.llm.pool import WordPool
 from ridemart.session import work_root
@@ -31,6 +33,10 @@ from ridemart.sources.tables import read_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
+WORD_END = "</w>"
+# Letters that normalising leaves alone, and the marks that never join the letters before them.
+STEM = re.compile("[a-zß-öø-ÿ]+")
+MARKED_STEM = re.compile(rf"({STEM.pattern})([!-&(-/:-@\[-`{{-~]*)")
 SAMPLE_DOCUMENTS = 400
 # Characters of a sampled document that the dictionary is trained on.
 SAMPLE_CHARACTERS = 20_000
@@ -61,13 +67,38 @@ def read_tokenizer(path: str | None = None) -> str:
 
 @functools.lru_cache(maxsize=2)
 def _pool(tokenizer: str) -> WordPool:
-    """Encodes words parted by spaces; the tokenizer drops white space, so no token spans it."""
+    """Encodes words parted by spaces; the tokenizer drops white space, so no token spans it.
+
+    It also lowers case and parts letters from marks.  So a word that is a stem of plain letters
+    with marks behind has the ids of both, and each stem is encoded once for all its words.
+    """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     model = Tokenizer.from_str(tokenizer)
+    # For many stems at once: they need no normalising, and each ends in a token that closes a word.
+    bare = Tokenizer(model.model)
+    bare.pre_tokenizer = Sequence([WhitespaceSplit(), ByteLevel(add_prefix_space=False, use_regex=False)])
+    closing = np.zeros(model.get_vocab_size(), bool)
+    closing[[i for token, i in model.get_vocab().items() if token.endswith(WORD_END)]] = True
+
+    def encode_parts(parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        stem = np.array([STEM.fullmatch(x) is not None for x in parts])
+        stems = " ".join(x for x, plain in zip(parts, stem) if plain)
+        stem_ids = np.array(bare.encode_batch_fast([stems], add_special_tokens=False)[0].ids, np.int64)
+        others = [x for x, plain in zip(parts, stem) if not plain]
+        other_ids = [e.ids for e in model.encode_batch_fast(others, add_special_tokens=False)]
+        sizes = np.empty(len(parts), np.int64)
+        sizes[stem] = np.diff(np.flatnonzero(closing[stem_ids]), prepend=-1)
+        sizes[~stem] = [len(x) for x in other_ids]
+        ids, in_stem = np.empty(sizes.sum(), np.int64), np.repeat(stem, sizes)
+        ids[in_stem], ids[~in_stem] = stem_ids, [i for x in other_ids for i in x]
+        return ids, sizes
+
+    parts = WordPool(encode_parts)
 
     def encode_new(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids = [e.ids for e in model.encode_batch_fast(words, add_special_tokens=False)]
-        return np.array([i for x in ids for i in x], np.int64), np.array([len(x) for x in ids], np.int64)
+        found = [MARKED_STEM.fullmatch(w.lower()) for w in words]
+        lists = parts.lists([m.groups() if m else (w,) for m, w in zip(found, words)])
+        return lists.values.to_numpy(), np.diff(lists.offsets.to_numpy())
 
     return WordPool(encode_new)
 
