@@ -113,10 +113,12 @@ def encode_texts(texts: pa.Array, tokenizer: str) -> list[np.ndarray]:
 def train_dictionary(documents: DataFrame, tokenizer: str) -> bytes:
     """A dictionary from the SAMPLE_DOCUMENTS documents with the least hashes of their ids.
 
+    The ids are chosen first, so that no more texts than these are sent to the driver.
     Empty if there is too little text to train one; frames then use no dictionary.
     """
-    sample = documents.select("doc_id", F.left("text", F.lit(SAMPLE_CHARACTERS)).alias("text"))
-    rows = sample.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCUMENTS).collect()
+    chosen = documents.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCUMENTS).collect()
+    sample = documents.where(F.col("doc_id").isin([r["doc_id"] for r in chosen])).limit(SAMPLE_DOCUMENTS)
+    rows = sample.select(F.left("text", F.lit(SAMPLE_CHARACTERS)).alias("text")).collect()
     ids = encode_texts(pa.array([r["text"] for r in rows], pa.string()), tokenizer)
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, [x.tobytes() for x in ids]).as_bytes()
