@@ -27,7 +27,7 @@ def weather_payload_unpack(
     Rows are stamped with one load time and partitioned by month of ``date``; the row count is
     observed during the write and logged.
     """
-    loaded_at = loaded_at or datetime.datetime.now(datetime.timezone.utc).replace(microsecond=0)
+    loaded_at = loaded_at or datetime.datetime.now(datetime.timezone.utc)
     days = unpack_weather(weather_fetches)
     stamped = days.withColumn("_ingested_at", F.lit(loaded_at).cast("timestamp")).withColumn(
         "yyyymm", (F.year("date") * 100 + F.month("date")).cast("int")

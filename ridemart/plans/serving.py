@@ -7,7 +7,8 @@ Access itself is left to the storage layer: each audience gets its own root fold
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import uuid
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from ridemart.functions.columns import coarsen_coordinate, day_name, day_type, mask_id
 from ridemart.operators.relational import join_dimension
 from ridemart.plans.star import Star, star_sql
-from ridemart.plans.warehouse import warehouse_star
+from ridemart.plans.warehouse import current_version, make_current, warehouse_star
 from ridemart.sources.sinks import replace_table
 
 WEATHER_VIEW_MEASURES = [
@@ -111,22 +112,29 @@ def masked_star(star: Star) -> MaskedStar:
 MASKED_TABLES = ("fact_bike_ride_masked", "dim_station_masked", "dim_time_masked")
 
 
-def write_masked(spark: SparkSession, star: Star, root: str, names=MASKED_TABLES) -> MaskedStar:
-    """Write the masked tables ``names`` under ``root``, replacing old copies, and read them back.
-
-    Tables not in ``names`` are returned as unwritten projections.
-    """
+def write_masked(spark: SparkSession, star: Star, root: str) -> MaskedStar:
+    """Write the masked tables under ``root`` and read them back."""
     masked = masked_star(star)
-    out = {}
     for name in MASKED_TABLES:
-        df = getattr(masked, name)
-        if name in names:
-            replace_table(df, f"{root}/{name}")
-            df = spark.read.parquet(f"{root}/{name}").select(*df.columns)
-        out[name] = df
-    return MaskedStar(
-        **out, dim_weather=masked.dim_weather, dim_user_type=masked.dim_user_type, dim_bike_type=masked.dim_bike_type
-    )
+        replace_table(getattr(masked, name), f"{root}/{name}")
+    return open_masked(spark, star, root)
+
+
+def open_masked(spark: SparkSession, star: Star, root: str) -> MaskedStar:
+    """Open masked tables that were written under ``root``."""
+    masked = masked_star(star)
+    return replace(masked, **{n: spark.read.schema(getattr(masked, n).schema).parquet(f"{root}/{n}") for n in MASKED_TABLES})
+
+
+def current_masked(spark: SparkSession, star: Star) -> MaskedStar:
+    """The masked tables of a build, written on first use and only read from then on."""
+    home = f"{_serving_root(star)}/masked"
+    version = current_version(spark, home)
+    if version is None:
+        version = uuid.uuid4().hex[:12]
+        write_masked(spark, star, f"{home}/{version}")
+        make_current(spark, home, version)
+    return open_masked(spark, star, f"{home}/{version}")
 
 
 def v_bike_ride_full(star: Star) -> DataFrame:
@@ -337,7 +345,7 @@ def publish_for_role(spark: SparkSession, star: Star, root: str) -> DataFrame:
 
     Previous copies are replaced.  The limited root receives only masked or safe tables.
     """
-    masked = write_masked(spark, star, f"{root}/_masked")
+    masked = masked_star(star)
     rows = []
     for role in (FULL_ROLE, LIMITED_ROLE):
         for name, df in role_datasets(star, masked, role).items():
@@ -352,21 +360,21 @@ def _serving_root(star: Star) -> str:
 
 
 def fact_bike_ride_masked_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the masked ride fact for restricted analysts and return it."""
+    """The masked ride fact for restricted analysts, as written."""
     star = warehouse_star(spark, data_dir)
-    return write_masked(spark, star, _serving_root(star), ["fact_bike_ride_masked"]).fact_bike_ride_masked
+    return current_masked(spark, star).fact_bike_ride_masked
 
 
 def dim_station_masked_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the masked station dimension and return it."""
+    """The masked station dimension, as written."""
     star = warehouse_star(spark, data_dir)
-    return write_masked(spark, star, _serving_root(star), ["dim_station_masked"]).dim_station_masked
+    return current_masked(spark, star).dim_station_masked
 
 
 def dim_time_masked_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the masked date dimension and return it."""
+    """The masked date dimension, as written."""
     star = warehouse_star(spark, data_dir)
-    return write_masked(spark, star, _serving_root(star), ["dim_time_masked"]).dim_time_masked
+    return current_masked(spark, star).dim_time_masked
 
 
 def v_bike_ride_full_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -377,7 +385,7 @@ def v_bike_ride_full_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def v_bike_ride_limited_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wide ride record for restricted analysts, read from the written masked tables."""
     star = warehouse_star(spark, data_dir)
-    return v_bike_ride_limited(write_masked(spark, star, _serving_root(star)))
+    return v_bike_ride_limited(current_masked(spark, star))
 
 
 def v_usage_daily_full_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -388,7 +396,7 @@ def v_usage_daily_full_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def v_usage_daily_limited_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Usage per day type for restricted analysts, read from the written masked tables."""
     star = warehouse_star(spark, data_dir)
-    return v_usage_daily_limited(write_masked(spark, star, _serving_root(star)))
+    return v_usage_daily_limited(current_masked(spark, star))
 
 
 def duration_by_user_view_job(spark: SparkSession, data_dir: str, view: str = "full") -> DataFrame:
@@ -397,7 +405,7 @@ def duration_by_user_view_job(spark: SparkSession, data_dir: str, view: str = "f
     if view == "full":
         return duration_by_user_view(v_bike_ride_full(star))
     if view == "limited":
-        return duration_by_user_view(v_bike_ride_limited(write_masked(spark, star, _serving_root(star))))
+        return duration_by_user_view(v_bike_ride_limited(current_masked(spark, star)))
     raise ValueError(f"view must be 'full' or 'limited', not {view!r}")
 
 

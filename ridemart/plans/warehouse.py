@@ -60,7 +60,7 @@ def write_table(df: DataFrame, path: str, name: str) -> None:
         df = df.withColumn(PARTITION_COLUMN, yyyymm(PARTITIONED[name]))
         replace_table(df, path, partition_by=PARTITION_COLUMN, sort_by=SORT_KEYS[name])
     else:
-        replace_table(df.coalesce(1), path)
+        replace_table(df.repartition(1), path)
 
 
 def build_star(
@@ -96,34 +96,45 @@ def open_star(spark: SparkSession, base: str) -> Star:
     return _opened[key]
 
 
-def warehouse_star(spark: SparkSession, data_dir: str, root: str | None = None, rebuild: bool = False) -> Star:
-    """The star for the inputs in ``data_dir``, refreshed only when those inputs changed.
+def current_version(spark: SparkSession, home: str) -> str | None:
+    """The folder below ``home`` that was last made current, if any was."""
+    try:
+        return spark.read.schema("build string").json(f"{home}/_current").first()["build"]
+    except AnalysisException:
+        return None
 
-    Builds live under ``<root>/warehouse/<input digest>/``; ``root`` defaults to the session's
-    shared work folder.  ``rebuild`` forces a new build, which then becomes the current one.
+
+def make_current(spark: SparkSession, home: str, version: str) -> None:
+    """Serve the folder ``version`` below ``home`` from now on."""
+    marker = spark.createDataFrame([(version,)], "build string").coalesce(1)
+    marker.write.mode("overwrite").json(f"{home}/_current")
+
+
+def warehouse_home(spark: SparkSession, data_dir: str, root: str | None = None) -> str:
+    """Folder of all builds for the inputs in ``data_dir``: ``<root>/warehouse/<input digest>``.
+
+    ``root`` defaults to the session's shared work folder.
     """
-    root = root or work_root(spark)
     digest = input_fingerprint(spark, data_dir, [RIDE_LOADS, WEATHER_FETCHES, HOLIDAY_LOADS])
-    home = f"{root}/warehouse/{digest}"
-    marker = f"{home}/_current"
+    return f"{root or work_root(spark)}/warehouse/{digest}"
+
+
+def new_build(spark: SparkSession, data_dir: str, home: str) -> tuple[str, Star]:
+    """Build the star in a new folder below ``home``, without making it current."""
+    version = uuid.uuid4().hex[:12]
+    inputs = [read_table(spark, data_dir, name) for name in (RIDE_LOADS, WEATHER_FETCHES, HOLIDAY_LOADS)]
+    return version, build_star(spark, *inputs, f"{home}/{version}")
+
+
+def warehouse_star(spark: SparkSession, data_dir: str, root: str | None = None) -> Star:
+    """The current star for the inputs in ``data_dir``; built first if these inputs have none."""
+    home = warehouse_home(spark, data_dir, root)
     with _build_lock:
-        if not rebuild:
-            try:
-                build = spark.read.schema("build string").json(marker).first()["build"]
-                return open_star(spark, f"{home}/{build}")
-            except AnalysisException:
-                pass
-        build = uuid.uuid4().hex[:12]
-        star = build_star(
-            spark,
-            read_table(spark, data_dir, RIDE_LOADS),
-            read_table(spark, data_dir, WEATHER_FETCHES),
-            read_table(spark, data_dir, HOLIDAY_LOADS),
-            f"{home}/{build}",
-        )
-        spark.createDataFrame([(build,)], "build string").coalesce(1).write.mode("overwrite").json(marker)
-        _opened[(spark.sparkContext.applicationId, f"{home}/{build}")] = star
-        return star
+        version = current_version(spark, home)
+        if version is None:
+            version, _ = new_build(spark, data_dir, home)
+            make_current(spark, home, version)
+        return open_star(spark, f"{home}/{version}")
 
 
 def job_folder(spark: SparkSession, data_dir: str, name: str, inputs: list[str], root: str | None = None) -> str:

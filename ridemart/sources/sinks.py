@@ -71,8 +71,8 @@ def bronze_append(
 def csv_export(df: DataFrame, path: str, options: dict | None = None, single_file: bool = True) -> None:
     """Write ``df`` as CSV with a header, replacing what ``path`` held.
 
-    ``single_file`` writes one file (for bounded extracts such as one station's month);
-    otherwise each task writes its own part, each with the header.
+    ``single_file`` writes one file (for bounded extracts such as one station's month) of what
+    many tasks have made; otherwise each task writes its own part, each with the header.
     """
-    out = df.coalesce(1) if single_file else df
+    out = df.repartition(1) if single_file else df
     out.write.mode("overwrite").options(**{"header": "true", **(options or {})}).csv(path)

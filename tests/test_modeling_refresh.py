@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
-from ridemart.plans import modeling
+from ridemart.plans import modeling, refresh
+from ridemart.plans.quality import DataQualityError
 from ridemart.plans.refresh import gold_refresh
 from ridemart.plans.warehouse import warehouse_star
 
@@ -35,3 +37,14 @@ def test_gold_refresh_runs_and_reports(spark, sf_small, scratch):
     assert report[("build", "fact_bike_ride")].row_count == report[("build", "silver_trips")].row_count
     assert all(r.failures == 0 for (stage, _), r in report.items() if stage == "test")
     assert sum(1 for stage, _ in report if stage == "publish") == 16
+    tested = warehouse_star(spark, sf_small, root=scratch)
+    assert tested.fact_bike_ride.count() == report[("build", "fact_bike_ride")].row_count
+
+
+def test_build_that_fails_its_tests_is_not_served(spark, sf_small, scratch, monkeypatch):
+    before = warehouse_star(spark, sf_small, root=scratch).location
+    failing = "'fact_bike_ride' as table_name, 'ride_id' as column_name, 'unique' as test, 1L as failures"
+    monkeypatch.setattr(refresh, "warehouse_tests", lambda star: spark.range(1).selectExpr(*failing.split(", ")))
+    with pytest.raises(DataQualityError):
+        gold_refresh(spark, sf_small, root=scratch)
+    assert warehouse_star(spark, sf_small, root=scratch).location == before

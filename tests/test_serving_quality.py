@@ -103,3 +103,10 @@ def test_blank_id_gate_counts_empty_and_null_only(spark, sf_medium):
     assert rows[0].violations == expected[0][1] > 0
     with pytest.raises(quality.DataQualityError):
         quality.enforce(quality.check_ride_id_not_blank_job(spark, sf_medium), "violations", ["check_name"])
+
+
+def test_limited_views_leave_written_tables_alone(spark, sf_small):
+    first = serving.v_usage_daily_limited_job(spark, sf_small)
+    second = serving.v_usage_daily_limited_job(spark, sf_small)
+    assert sorted(first.collect()) == sorted(second.collect())
+    assert serving.v_bike_ride_limited_job(spark, sf_small).count() == serving.fact_bike_ride_masked_job(spark, sf_small).count()
