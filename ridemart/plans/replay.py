@@ -247,22 +247,25 @@ def bronze_compaction_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- station history ----------------------------------------------------------------------------
 
 
+STATION_ATTRIBUTES = ["station_name", "lat", "lng"]
+
+
+def daily_stations(trips: DataFrame) -> DataFrame:
+    """Each station on each day on which a clean ride began or ended there.
+
+    The newest observation (ties: greatest name, lat, lng) represents the day, so a busy station
+    costs one row per day in later ordered steps.
+    """
+    order = ["started_at", *STATION_ATTRIBUTES]
+    return collapse_by_key(station_observations(trips), ["station_business_key", "ride_date"], STATION_ATTRIBUTES, order)
+
+
 def station_history(trips: DataFrame) -> DataFrame:
     """Type 2 station dimension from the clean rides' endpoint observations.
 
-    Per key and day the newest observation (ties: greatest name, lat, lng) represents the day;
-    a new version starts whenever that (name, lat, lng) differs from the previous day's.
-    Observations are first reduced to one row per station and day, so a busy station costs
-    one row per day in the ordered step.
+    A new version starts whenever a station's (name, lat, lng) differs from the previous day's.
     """
-    obs = station_observations(trips)
-    daily = collapse_by_key(
-        obs,
-        ["station_business_key", "ride_date"],
-        ["station_name", "lat", "lng"],
-        ["started_at", "station_name", "lat", "lng"],
-    )
-    versions = change_versions(daily, "station_business_key", "ride_date", ["station_name", "lat", "lng"])
+    versions = change_versions(daily_stations(trips), "station_business_key", "ride_date", STATION_ATTRIBUTES)
     return versions.select(
         "station_business_key", "version", "station_name", "lat", "lng", "valid_from", "valid_to"
     ).orderBy("station_business_key", "version")

@@ -8,6 +8,7 @@ tables whose sizes Spark knows (the dimension broadcasts rely on that).
 
 from __future__ import annotations
 
+import hashlib
 import threading
 import uuid
 
@@ -21,7 +22,14 @@ from ridemart.plans import star as star_models
 from ridemart.plans.star import Star
 from ridemart.session import work_root
 from ridemart.sources.sinks import replace_table
-from ridemart.sources.tables import HOLIDAY_LOADS, RIDE_LOADS, WEATHER_FETCHES, input_fingerprint, read_table
+from ridemart.sources.tables import (
+    HOLIDAY_LOADS,
+    RIDE_LOADS,
+    WEATHER_FETCHES,
+    input_files,
+    input_fingerprint,
+    read_table,
+)
 
 TABLE_FIELDS = {
     "silver_trips": schemas.SILVER_TRIPS,
@@ -40,6 +48,9 @@ PARTITION_COLUMN = "ride_month"
 PARTITIONED = {"silver_trips": "ride_date", "fact_bike_ride": "started_at"}
 SORT_KEYS = {"silver_trips": ["ride_date", "ride_id"], "fact_bike_ride": ["start_date_id", "ride_id"]}
 
+# Raise this when state kept by older versions of the incremental jobs can't be carried on.
+STATE_VERSION = 1
+
 _build_lock = threading.Lock()
 # Builds opened by this process, by (Spark application, build folder).
 _opened: dict[tuple[str, str], Star] = {}
@@ -141,3 +152,24 @@ def job_folder(spark: SparkSession, data_dir: str, name: str, inputs: list[str],
     """Output folder of job ``name`` for the given input tables of ``data_dir``."""
     root = root or work_root(spark)
     return f"{root}/jobs/{name}/{input_fingerprint(spark, data_dir, inputs)}"
+
+
+def state_folder(spark: SparkSession, data_dir: str, name: str, inputs: list[str], root: str | None = None) -> str:
+    """Folder that job ``name`` keeps between its runs over the given input tables of ``data_dir``.
+
+    Files that are new in the inputs leave the folder as it is, so the job goes on from where it
+    was.  Once a file that it has been given was changed or removed, it starts afresh in a new one.
+    """
+    place = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    home = f"{root or work_root(spark)}/state/{name}-{STATE_VERSION}/{place}"
+    files = input_files(spark, data_dir, inputs)
+    version = current_version(spark, home)
+    if version is not None:
+        given = spark.read.parquet(f"{home}/{version}/files")
+        if given.join(files, files.columns, "left_anti").isEmpty():
+            files.join(given, files.columns, "left_anti").write.mode("append").parquet(f"{home}/{version}/files")
+            return f"{home}/{version}"
+    version = uuid.uuid4().hex[:12]
+    files.write.parquet(f"{home}/{version}/files")
+    make_current(spark, home, version)
+    return f"{home}/{version}"

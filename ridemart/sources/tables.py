@@ -16,6 +16,7 @@ RIDE_LOADS = "ride_loads"
 RIDE_FILES = "ride_files"
 WEATHER_FETCHES = "weather_fetches"
 HOLIDAY_LOADS = "holiday_loads"
+RIDE_ARCHIVES = "ride_archives"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -34,20 +35,27 @@ def code_digest() -> str:
     return h.hexdigest()[:12]
 
 
-def input_fingerprint(spark: SparkSession, data_dir: str, names: list[str]) -> str:
-    """Digest of the given input tables' file paths, sizes and modification times.
+def input_files(spark: SparkSession, data_dir: str, names: list[str]) -> DataFrame:
+    """Path, length and modification time of every file of the given input tables.
 
-    The file listing is read through Spark's ``binaryFile`` source without file contents (one
-    small job for all tables), so it works on any file system the cluster can read.  A refresh
-    keyed by this digest is rebuilt whenever one of its inputs or the library's code changes.
+    The listing is read through Spark's ``binaryFile`` source without file contents (one small
+    job for all tables), so it works on any file system the cluster can read.
     """
-    listing = (
+    return (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
         .load([table_path(data_dir, name) for name in sorted(names)])
         .select("path", "length", "modificationTime")
     )
-    row = listing.agg(
+
+
+def input_fingerprint(spark: SparkSession, data_dir: str, names: list[str]) -> str:
+    """Digest of the given input tables' file paths, sizes and modification times.
+
+    A refresh keyed by this digest is rebuilt whenever one of its inputs or the library's code
+    changes.
+    """
+    row = input_files(spark, data_dir, names).agg(
         F.count("*").alias("files"),
         F.bit_xor(F.xxhash64("path", "length", "modificationTime")).alias("digest"),
     ).first()

@@ -4,21 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ridemart.session import table_path
 
-def parquet_table_stream(spark: SparkSession, data_dir: str, name: str, max_files: int = 1) -> DataFrame:
-    """Stream the landed Parquet files of table ``name`` in ``data_dir`` (oldest first).
-
-    A table landed as one file per load arrives one load per micro-batch.
-    """
-    pattern = f"{name}*.parquet"
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(data_dir).schema
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", pattern)
-        .option("maxFilesPerTrigger", max_files)
-        .option("latestFirst", "false")
-        .parquet(data_dir)
-    )
+# Most bytes of landed files that one micro-batch takes (one file at least).
+BATCH_BYTES = 8 << 30
+
+
+def parquet_table_stream(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """Stream the landed Parquet files of table ``name`` in ``data_dir`` (oldest first)."""
+    path = table_path(data_dir, name)
+    # A file stream takes a folder or a pattern; as a pattern, the path serves a single file as well.
+    pattern = f"{path[:-1]}[{path[-1]}]"
+    stream = spark.readStream.schema(spark.read.parquet(path).schema)
+    return stream.option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
 
 
 def run_until_caught_up(writer, checkpoint: str) -> None:

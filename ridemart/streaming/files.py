@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ridemart.functions.columns import yyyymm
 from ridemart.plans.ingest import RIDE_COLUMNS
-from ridemart.plans.warehouse import job_folder
+from ridemart.plans.warehouse import state_folder
 from ridemart.sources.ride_csv import clean_extract, read_ride_files
 from ridemart.sources.sinks import MONTH_COLUMN
 from ridemart.sources.tables import RIDE_FILES
@@ -37,5 +37,5 @@ def ride_file_stream_ingest(spark: SparkSession, files: DataFrame, folder: str)
 
 def ride_file_stream_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream landed ride files into bronze (resumes from its checkpoint)."""
-    folder = job_folder(spark, data_dir, "ride_file_stream_ingest", [RIDE_FILES])
+    folder = state_folder(spark, data_dir, "ride_file_stream_ingest", [RIDE_FILES])
     return ride_file_stream_ingest(spark, parquet_table_stream(spark, data_dir, RIDE_FILES), folder)

@@ -10,14 +10,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ridemart.operators.incremental import table_exists, upsert_partitions
 from ridemart.plans.analytics import member_counts, member_share
 from ridemart.plans.replay import PARTITION, SILVER_COLUMNS, TARGET_ORDER, upsert_batch
 from ridemart.plans.star import star_sql
-from ridemart.plans.warehouse import job_folder
+from ridemart.plans.warehouse import state_folder
 from ridemart.sources.sinks import clear_partition, overwrite_partitions
 from ridemart.sources.tables import RIDE_LOADS
 from ridemart.streaming.common import parquet_table_stream, run_until_caught_up
@@ -37,8 +37,9 @@ def refresh_months(spark: SparkSession, state: str, months: list, derive: Callab
         return
     rides = spark.read.parquet(state).where(F.col(PARTITION).isin(months))
     derived = derive(rides.select(*SILVER_COLUMNS, PARTITION))
-    overwrite_partitions(derived, out, PARTITION)
-    written = {r[0] for r in derived.select(PARTITION).distinct().collect()}
+    seen = Observation()
+    overwrite_partitions(derived.observe(seen, F.collect_set(PARTITION).alias("months")), out, PARTITION)
+    written = set(seen.get["months"])
     if table_exists(spark, out):
         schema = spark.read.parquet(out).drop(PARTITION).schema
         for m in months:
@@ -76,7 +77,7 @@ def ride_load_stream_upsert(spark: SparkSession, source: DataFrame, folder: str)
 
 def ride_load_stream_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the bronze ride table into the clean-ride table (resumes from its checkpoint)."""
-    folder = job_folder(spark, data_dir, "ride_load_stream_upsert", [RIDE_LOADS])
+    folder = state_folder(spark, data_dir, "ride_load_stream_upsert", [RIDE_LOADS])
     return ride_load_stream_upsert(spark, parquet_table_stream(spark, data_dir, RIDE_LOADS), folder)
 
 
@@ -108,7 +109,7 @@ def daily_kpis_stream(spark: SparkSession, source: DataFrame, folder: str) -> Da
 
 def daily_kpis_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream bronze rides into daily indicators (resumes from its checkpoint)."""
-    folder = job_folder(spark, data_dir, "daily_kpis_stream", [RIDE_LOADS])
+    folder = state_folder(spark, data_dir, "daily_kpis_stream", [RIDE_LOADS])
     return daily_kpis_stream(spark, parquet_table_stream(spark, data_dir, RIDE_LOADS), folder)
 
 
@@ -141,7 +142,7 @@ def station_hourly_departures_stream(spark: SparkSession, source: DataFrame, fol
 
 def station_hourly_departures_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream bronze rides into hourly station departures (resumes from its checkpoint)."""
-    folder = job_folder(spark, data_dir, "station_hourly_departures_stream", [RIDE_LOADS])
+    folder = state_folder(spark, data_dir, "station_hourly_departures_stream", [RIDE_LOADS])
     return station_hourly_departures_stream(spark, parquet_table_stream(spark, data_dir, RIDE_LOADS), folder)
 
 

@@ -9,7 +9,7 @@ from ridemart.functions.columns import yyyymm
 from ridemart.operators.incremental import upsert_partitions
 from ridemart.operators.relational import latest_per_key
 from ridemart.plans.silver import silver_weather_from_days
-from ridemart.plans.warehouse import job_folder
+from ridemart.plans.warehouse import state_folder
 from ridemart.schemas import SILVER_WEATHER, names
 from ridemart.sources.tables import WEATHER_FETCHES
 from ridemart.sources.weather import unpack_weather
@@ -45,5 +45,5 @@ def weather_fetch_stream(spark: SparkSession, source: DataFrame, folder: str) ->
 
 def weather_fetch_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream landed weather responses into the per-date weather table (resumes from its checkpoint)."""
-    folder = job_folder(spark, data_dir, "weather_fetch_stream", [WEATHER_FETCHES])
+    folder = state_folder(spark, data_dir, "weather_fetch_stream", [WEATHER_FETCHES])
     return weather_fetch_stream(spark, parquet_table_stream(spark, data_dir, WEATHER_FETCHES), folder)

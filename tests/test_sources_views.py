@@ -1,33 +1,10 @@
-"""ZIP archives on disk, SQL over registered views, and the optional start-station key."""
+"""SQL over registered views, and the optional start-station key."""
 
 from __future__ import annotations
 
-import os
-import zipfile
-
 from ridemart.plans import serving
 from ridemart.plans.star import fact_bike_ride
 from ridemart.plans.warehouse import warehouse_star
-from ridemart.sources.ride_csv import archive_rows, clean_extract, read_ride_files
-
-
-def test_zip_archives_are_read_member_by_member(spark, scratch):
-    path = os.path.join(scratch, "rides-202501-s0000.zip")
-    # Made-up archive for the test: two layouts and a text member.
-    with zipfile.ZipFile(path, "w") as zf:
-        zf.writestr("README.txt", "not data\n")
-        zf.writestr("a.csv", "ride_id,rideable_type,started_at,ended_at,start_station_name,start_station_id,"
-                    "end_station_name,end_station_id,start_lat,start_lng,end_lat,end_lng,member_casual\n"
-                    "Z1,classic_bike,2025-01-05 10:00:00.000,2025-01-05 10:10:00.000,S,6450.10,E,2,40.75,-73.99,40.76,-73.98,member\n")
-        zf.writestr("b.csv", "ride_id,started_at,ended_at,start_station_id,start_station_name,start_lat,start_lng,"
-                    "end_station_id,end_station_name,end_lat,end_lng,member_casual,bike_type\n"
-                    "Z2,2025-01-06 10:00:00.000,2025-01-06 10:10:00.000,7,S2,40.75,-73.99,8,E2,40.76,-73.98,casual,electric_bike\n")
-    files = archive_rows(spark, [path])
-    assert files.count() == 3
-    rides = {r.ride_id: r for r in clean_extract(read_ride_files(files), "").collect()}
-    assert sorted(rides) == ["Z1", "Z2"]
-    assert rides["Z1"].start_station_id == "6450.10" and rides["Z2"].bike_type == "electric_bike"
-    assert rides["Z1"].source == "rides-202501-s0000.zip/a.csv"
 
 
 def test_sql_over_registered_views(spark, sf_small):

@@ -21,7 +21,8 @@ def land_in_parts(df, folder: str, name: str, part_col: str, parts: list, start:
     for i, value in enumerate(parts, start=start):
         df.where(F.col(part_col) == F.lit(value)).coalesce(1).write.mode("overwrite").parquet(f"{folder}/_{i:04d}")
         produced = [f for f in os.listdir(f"{folder}/_{i:04d}") if f.endswith(".parquet")]
-        os.rename(f"{folder}/_{i:04d}/{produced[0]}", f"{folder}/{name}-{i:04d}.parquet")
+        os.makedirs(f"{folder}/{name}.parquet", exist_ok=True)
+        os.rename(f"{folder}/_{i:04d}/{produced[0]}", f"{folder}/{name}.parquet/part-{i:04d}.parquet")
 
 
 def test_ride_stream_equals_silver_across_restart(spark, sf_small, scratch):
@@ -32,9 +33,9 @@ def test_ride_stream_equals_silver_across_restart(spark, sf_small, scratch):
     os.makedirs(landing)
     land_in_parts(bronze, landing, "ride_loads", "load_id", loads[:10])
     out = f"{scratch}/out"
-    rides.ride_load_stream_upsert(spark, parquet_table_stream(spark, landing, "ride_loads", max_files=3), out)
+    rides.ride_load_stream_upsert(spark, parquet_table_stream(spark, landing, "ride_loads", batch_bytes=150_000), out)
     land_in_parts(bronze, landing, "ride_loads", "load_id", loads[10:], start=10)
-    result = rides.ride_load_stream_upsert(spark, parquet_table_stream(spark, landing, "ride_loads", max_files=4), out)
+    result = rides.ride_load_stream_upsert(spark, parquet_table_stream(spark, landing, "ride_loads", batch_bytes=200_000), out)
     assert_same_rows(result, SILVER_TRIPS_SQL, sf_small, INPUTS)
     assert result.groupBy("ride_id").count().where("count > 1").count() == 0
 
@@ -58,8 +59,9 @@ def test_weather_stream_keeps_newest_response(spark, sf_small, scratch):
         part = fetches.where(F.col("fetch_id").isin(chunk)).coalesce(1)
         part.write.mode("overwrite").parquet(f"{landing}/_{i}")
         produced = [f for f in os.listdir(f"{landing}/_{i}") if f.endswith(".parquet")]
-        os.rename(f"{landing}/_{i}/{produced[0]}", f"{landing}/weather_fetches-{i:04d}.parquet")
-    result = weather.weather_fetch_stream(spark, parquet_table_stream(spark, landing, "weather_fetches"), f"{scratch}/w")
+        os.makedirs(f"{landing}/weather_fetches.parquet", exist_ok=True)
+        os.rename(f"{landing}/_{i}/{produced[0]}", f"{landing}/weather_fetches.parquet/part-{i:04d}.parquet")
+    result = weather.weather_fetch_stream(spark, parquet_table_stream(spark, landing, "weather_fetches", batch_bytes=1), f"{scratch}/w")
     assert_same_rows(result, SILVER_WEATHER_SQL, sf_small, INPUTS)
 
 
