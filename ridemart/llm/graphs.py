@@ -16,13 +16,6 @@ def cut(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def cut_counted(df: DataFrame) -> tuple[DataFrame, int]:
-    """``cut``, with the number of rows, counted on the way."""
-    seen = Observation()
-    kept = cut(df.observe(seen, F.count(F.lit(1)).alias("rows")))
-    return kept, seen.get["rows"]
-
-
 def components(links: DataFrame) -> DataFrame:
     """The component of every node in ``links`` (columns a, b): node, component.
 

@@ -7,11 +7,12 @@
    similarity.  A shingle stops as soon as its next arrival is later than all slots of its text.
 3. Slots are joined into bands.  Texts that agree in a whole band meet in a bucket.
 4. In each bucket one text, the one that meets most others, is compared with the rest by the
-   exact Jaccard similarity of the shingle sets.  Then it leaves the bucket.  This is repeated,
-   with more texts leaving each time, while a bucket holds texts that aren't yet in one
-   class.  So all pairs of a large group are never listed, and yet no pair is left out that
-   could join two classes.  After the first step, shingles that only one of the remaining texts
-   has bound how similar it can be to any other, which rules out most pairs unseen.
+   exact Jaccard similarity of the shingle sets.  This puts most of a large group in one class
+   without listing its pairs.
+5. Texts of buckets that still hold several classes are compared by their rarest shingles: two
+   texts that are alike share one of them, early enough in both for the rest to be alike.  This
+   leaves out no pair that could join two classes, and texts that only have the common part of a
+   large group in common don't become pairs.
 
 With 20 bands of 4 slots, two texts with a similarity of 0.8 share no bucket in 3 of 100,000
 cases.
@@ -22,10 +23,10 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ridemart.llm.graphs import components, cut, cut_counted
+from ridemart.llm.graphs import components, cut
 from ridemart.llm.words import FACTORS, count_values, hash_words, mix, shingles, slices, utf8
 from ridemart.sources.tables import read_table
 
@@ -33,8 +34,6 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS = 20
 BAND_SLOTS = 4
-# How many times as many texts leave a bucket in each step as in the one before.
-LEAVING_GROWTH = 64
 _LATE = np.uint64(2**64 - 1)
 
 
@@ -110,12 +109,27 @@ def _jaccard(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array(same / np.maximum(1, np.diff(i) + np.diff(j) - same))
 
 
-def _with_shared(live: DataFrame, sets: DataFrame) -> DataFrame:
-    """Sets ``shared`` to how many of a text's shingles any other text in ``live`` has as well."""
-    items = sets.join(live.select("node").distinct(), "node").select("node", F.explode("set").alias("item"))
-    lone = items.groupBy("item").agg(F.count("*").alias("n"), F.min("node").alias("node")).where("n = 1")
-    lone = lone.groupBy("node").agg(F.count("*").alias("lone"))
-    return live.join(lone, "node", "left").withColumn("shared", F.col("size") - F.coalesce("lone", F.lit(0)))
+def _near(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Those of the pairs (a, b) whose shingle sets are alike."""
+    compared = pairs.join(sets.toDF("a", "a_set"), "a").join(sets.toDF("b", "b_set"), "b")
+    return compared.where(F.arrow_udf(_jaccard, "double")("a_set", "b_set") >= similarity).drop("a_set", "b_set")
+
+
+def _pairs_by_rare_shingles(texts: DataFrame, similarity: float) -> DataFrame:
+    """Pairs of texts (node, class, set) of two classes that can be alike: a, b, a_class, b_class.
+
+    Shingles are put in order, rarest first.  The first one that two texts share must be followed
+    by enough others in both, or they can't have enough in common.
+    """
+    items = texts.select("node", "class", F.size("set").alias("size"), F.explode("set").alias("item"))
+    known = items.groupBy("item").agg(F.count("*").alias("texts"))
+    place = F.row_number().over(Window.partitionBy("node").orderBy("texts", "item"))
+    placed = items.join(known, "item").withColumn("left", F.col("size") - place + 1)
+    early = cut(placed.where((F.col("left") >= similarity * F.col("size") - 1e-6) & (F.col("texts") > 1)).drop("texts"))
+    others = early.toDF("item", "b", "b_class", "b_size", "b_left")
+    enough = F.least("left", "b_left") >= similarity / (1 + similarity) * (F.col("size") + F.col("b_size")) - 1e-6
+    met = early.join(others, "item").where(enough & (F.col("node") < F.col("b")) & (F.col("class") != F.col("b_class")))
+    return met.select(F.col("node").alias("a"), "b", F.col("class").alias("a_class"), "b_class").distinct()
 
 
 def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -140,39 +154,27 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY)
     wanted = central.select(F.col("node").alias("doc_id"))
     sets = documents.select("doc_id", "text").join(wanted, "doc_id")
     sets = cut(sets.select(F.col("doc_id").alias("node"), F.arrow_udf(_shingle_set, "array<int>")("text").alias("set")))
-    live = cut(meetings.drop("met").join(central, "node").withColumns({"class": F.col("node"), "shared": F.col("size")}))
-    classes, leaving, rows = None, 1, meetings.count()
-    while rows:
-        share = F.pmod(F.xxhash64("node"), F.lit(leaving)).alias("share")
-        leader = F.max(F.struct("central", "node", "size", "class", "shared")).alias("l")
-        leaders = live.groupBy("bucket", share).agg(leader).select("bucket", "l.*").drop("central")
-        leaders = leaders.toDF("bucket", "a", "a_size", "a_class", "a_shared")
-        most = F.least("size", "a_size", "shared", "a_shared")  # shingles that both can have
-        alike = most >= similarity * (F.col("size") + F.col("a_size") - most)
-        pairs = live.join(leaders, "bucket").where(alike & (F.col("class") != F.col("a_class")))
-        pairs = pairs.select("a", F.col("node").alias("b"), "a_class", F.col("class").alias("b_class")).distinct()
-        near = pairs.join(sets.toDF("a", "a_set"), "a").join(sets.toDF("b", "b_set"), "b")
-        near = near.where(F.arrow_udf(_jaccard, "double")("a_set", "b_set") >= similarity)
-        found = components(near.select(F.col("a_class").alias("a"), F.col("b_class").alias("b")))
-        classes = found if classes is None else cut(_renamed(classes, found))
-        left = live.join(leaders.select("bucket", F.col("a").alias("node")), ["bucket", "node"], "left_anti")
-        left = left.join(found.toDF("class", "new"), "class", "left").withColumn("class", F.coalesce("new", "class"))
-        if leaving == 1:
-            left = _with_shared(cut(left.select(live.columns)), sets).where(F.col("shared") >= similarity * F.col("size"))
-        mixed = left.groupBy("bucket").agg(F.min("class").alias("least"), F.max("class").alias("greatest"))
-        left = left.join(mixed.where("least < greatest").select("bucket"), "bucket", "left_semi")
-        live, rows = cut_counted(left.select(live.columns))
-        leaving *= LEAVING_GROWTH
-    if classes is None:
-        return members.select("doc_id", F.col("node").alias("class_id"))
+
+    live = cut(meetings.drop("met").join(central, "node"))
+    leaders = live.groupBy("bucket").agg(F.max(F.struct("central", "node", "size")).alias("l"))
+    leaders = leaders.select("bucket", F.col("l.node").alias("a"), F.col("l.size").alias("a_size"))
+    alike = F.least("size", "a_size") >= similarity * F.greatest("size", "a_size")
+    pairs = live.join(leaders, "bucket").where(alike & (F.col("node") != F.col("a")))
+    classes = components(_near(pairs.select("a", F.col("node").alias("b")).distinct(), sets, similarity))
+
+    left = live.join(leaders.select("bucket", F.col("a").alias("node")), ["bucket", "node"], "left_anti")
+    left = left.join(classes.toDF("node", "class"), "node", "left").withColumn("class", F.coalesce("class", "node"))
+    mixed = left.groupBy("bucket").agg(F.min("class").alias("least"), F.max("class").alias("greatest"))
+    left = left.join(mixed.where("least < greatest").select("bucket"), "bucket", "left_semi").select("node", "class")
+    pairs = _pairs_by_rare_shingles(left.distinct().join(sets, "node"), similarity)
+    links = _near(pairs, sets, similarity).select(F.col("a_class").alias("a"), F.col("b_class").alias("b"))
+    classes = _renamed(classes, components(links))
     named = members.join(classes.toDF("node", "class_id"), "node", "left")
     return named.select("doc_id", F.coalesce("class_id", "node").alias("class_id"))
 
 
-def _renamed(classes: DataFrame | None, found: DataFrame) -> DataFrame:
+def _renamed(classes: DataFrame, found: DataFrame) -> DataFrame:
     """Classes of nodes after some classes have been joined to others."""
-    if classes is None:
-        return found
     old = classes.join(found.toDF("component", "new"), "component", "left")
     kept = old.select("node", F.coalesce("new", "component").alias("component"))
     return kept.union(found.join(classes, "node", "left_anti"))
