@@ -18,8 +18,14 @@ from ridemart.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents in which no language is recognised: null texts and texts without letters."""
+    """Drop documents in which no language is recognised: null texts and texts without letters.
+
+    Languages are learnt from the documents' own ``lang``.  Where none can be learnt, as when it is
+    null in every row, no text can be given a language, but the same documents are dropped.
+    """
     profiles = language.learn_profiles(docs)
+    if not profiles:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return docs.where(language.identify("text", profiles)["lang"] != language.UNKNOWN)
 
 

@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from ridemart.llm import chat, decontamination, fingerprints, language, licenses, near_duplicates, pieces, quality
 from ridemart.llm import secrets, token_files
 
@@ -46,6 +47,12 @@ def test_language(spark):
     assert {r[0].lang for r in asked.select(language.identify("text", {})).collect()} == {"und"}
 
 
+def test_corpus_without_languages_keeps_its_texts(spark):
+    docs = table(spark, [prose(1), "日本", "é", "12 😀", *ODD_TEXTS]).withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 1, 2, 8, 9, 10, 11, 12]
+
+
 def jaccard_classes(texts: list) -> dict[int, int]:
     sets = []
     for text in texts:
