@@ -5,6 +5,8 @@
 2. Each shingle sends hashed arrivals of a Poisson process, whose rate is its weight, to random
    slots; a slot keeps the earliest.  Two texts agree in a slot with their probability Jaccard
    similarity.  A shingle stops as soon as its next arrival is later than all slots of its text.
+   The same is done with all weights equal to 1, where texts agree with the Jaccard similarity of
+   their sets, so that texts also meet if they differ in how often a passage repeats.
 3. Slots are joined into bands.  Texts that agree in a whole band meet in a bucket.
 4. In each bucket one text, the one that meets most others, is compared with the rest by the
    exact Jaccard similarity of the shingle sets.  This puts most of a large group in one class
@@ -14,8 +16,8 @@
    leaves out no pair that could join two classes, and texts that only have the common part of a
    large group in common don't become pairs.
 
-With 20 bands of 4 slots, two texts with a similarity of 0.8 share no bucket in 3 of 100,000
-cases.
+With 20 bands of 4 slots for either weighting, two texts whose sets have a similarity of 0.8 share
+no bucket in 3 of 100,000 cases.
 """
 
 from __future__ import annotations
@@ -62,9 +64,17 @@ def signatures(items: np.ndarray, owner: np.ndarray, weight: np.ndarray, owners:
     return (best & np.uint64(2**32 - 1)).reshape(owners, slots)
 
 
+def _band_keys(items: np.ndarray, owner: np.ndarray, weight: np.ndarray, owners: int) -> np.ndarray:
+    """For each owner, a key per band; keys of different bands differ."""
+    slots = signatures(items, owner, weight.astype(np.float32), owners, BANDS * BAND_SLOTS)
+    bands = slots.reshape(owners, BANDS, BAND_SLOTS) * FACTORS[:BAND_SLOTS]
+    return mix(bands.sum(2, dtype=np.uint64) + FACTORS[np.newaxis, 10 : 10 + BANDS])
+
+
 def _sketch(texts: pa.Array) -> pa.Array:
-    """Two digests of each text's shingle set, its size, and its band keys."""
-    digests, sizes, keys = np.zeros((2, len(texts)), np.uint64), np.zeros(len(texts), np.int64), []
+    """Two digests of each text's shingle set, its size, and its distinct band keys."""
+    digests, sizes = np.zeros((2, len(texts)), np.uint64), np.zeros(len(texts), np.int64)
+    keys, lengths = [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)]
     data, offsets = utf8(texts)
     for i, d, o in slices(data, offsets):
         docs = len(o) - 1
@@ -74,14 +84,18 @@ def _sketch(texts: pa.Array) -> pa.Array:
         for k in (0, 1):
             total = np.append(np.uint64(0), np.cumsum(mix(items + FACTORS[k])))
             digests[k, i : i + docs] = total[first[1:]] - total[first[:-1]]
-        slots = signatures(items, owner, counts.astype(np.float32), docs, BANDS * BAND_SLOTS)
-        bands = slots.reshape(docs, BANDS, BAND_SLOTS) * FACTORS[:BAND_SLOTS]
-        keys.append(mix(bands.sum(2, dtype=np.uint64) + FACTORS[np.newaxis, 10 : 10 + BANDS]))
+        weighted = _band_keys(items, owner, counts, docs)
+        repeats = np.bincount(owner[counts > 1], minlength=docs) > 0  # in other texts all weights are 1 already
+        some, plain = repeats[owner], weighted.copy()
+        place = np.cumsum(repeats) - 1
+        plain[repeats] = _band_keys(items[some], place[owner[some]], np.ones(some.sum()), int(repeats.sum()))
+        kept = np.concatenate([np.ones(weighted.shape, bool), plain != weighted], 1) & (np.diff(first) > 0)[:, None]
+        keys.append(np.concatenate([weighted, plain], 1)[kept])
+        lengths.append(kept.sum(1))
     for i in np.flatnonzero(sizes == 0):
         digests[0, i] = xxhash.xxh64_intdigest(data[offsets[i] : offsets[i + 1]].tobytes())
-    bands = np.concatenate(keys) if keys else np.zeros((0, BANDS), np.uint64)
-    ends = np.append(0, np.cumsum(np.where(sizes > 0, BANDS, 0))).astype(np.int32)
-    lists = pa.ListArray.from_arrays(ends, pa.array(bands[sizes > 0].ravel().view(np.int64)))
+    ends = np.cumsum(np.concatenate(lengths)).astype(np.int32)
+    lists = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(keys).view(np.int64)))
     columns = [pa.array(digests[0].view(np.int64)), pa.array(digests[1].view(np.int64)), pa.array(sizes), lists]
     return pa.StructArray.from_arrays(columns, ["content", "content2", "size", "bands"])
 

@@ -79,6 +79,16 @@ def test_near_duplicates(spark):
     assert near_duplicates.near_duplicate_classes(table(spark, texts).limit(0)).collect() == []
 
 
+def test_near_duplicates_with_a_passage_repeated_in_one(spark):
+    texts = []
+    for k in range(10):
+        words = random.Random(k).sample([f"{a}{b}" for a in WORDS[:50] for b in WORDS], 200)
+        line = words[190:]
+        texts += [" ".join(words + line[:4]), " ".join(["new"] + words[1:190] + line * 100 + line[:4])]
+    found = near_duplicates.near_duplicate_classes(table(spark, texts))
+    assert {r.doc_id: r.class_id for r in found.collect()} == {i: i - i % 2 for i in range(20)}
+
+
 @pytest.mark.parametrize("block_bytes", [1 << 20, 600])
 def test_decontamination(spark, block_bytes):
     tests = [("a", prose(11, 40)), ("b", "Only Six words are in here"), ("c", None), ("d", "?"), ("b", prose(12, 13))]
