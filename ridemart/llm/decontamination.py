@@ -33,9 +33,10 @@ BLOCK_BYTES = 1 << 20
 # Words of documents in one shard of the index, unless a single document has more.
 SHARD_WORDS = 1 << 22
 
-INDEX_SCHEMA = "docs array<long>, first array<long>, terms binary, starts binary, places binary"
+INDEX_SCHEMA = "docs array<long>, digests array<long>, first array<long>, terms binary, starts binary, places binary"
 MATCH_SCHEMA = (
-    "doc_id long, n_words long, items array<string>, near_items array<string>, spans array<struct<start:long,end:long>>"
+    "doc_id long, digest long, n_words long, items array<string>, near_items array<string>, "
+    "spans array<struct<start:long,end:long>>"
 )
 
 
@@ -56,39 +57,48 @@ def read_phrases(rows: list) -> tuple[np.ndarray, list[Phrase]]:
 
 
 def build_index(documents: DataFrame, vocabulary: np.ndarray) -> DataFrame:
-    """Postings of the vocabulary's words in ``documents`` (doc_id, text), a row per shard."""
+    """Postings of the vocabulary's words in ``documents`` (doc_id, text), a row per shard.
 
-    def shard(docs: list, counts: list, postings: list) -> pa.RecordBatch:
+    Documents are listed by doc_id and a digest of the text.
+    """
+
+    def listed(column: list) -> pa.Array:
+        values = pa.concat_arrays(column)
+        return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
+
+    def shard(docs: list, digests: list, counts: list, postings: list) -> pa.RecordBatch:
         packed = np.sort(np.concatenate(postings))
         terms, starts = np.unique(packed >> np.uint64(32), return_index=True)
         columns = [
-            pa.array([np.concatenate(docs)], pa.list_(pa.int64())),
+            listed(docs),
+            listed(digests),
             pa.array([np.append(0, np.cumsum(np.concatenate(counts)))], pa.list_(pa.int64())),
             pa.array([terms.astype(np.uint32).tobytes()], pa.binary()),
             pa.array([starts.astype(np.uint32).tobytes()], pa.binary()),
             pa.array([packed.astype(np.uint32).tobytes()], pa.binary()),
         ]
-        return pa.RecordBatch.from_arrays(columns, ["docs", "first", "terms", "starts", "places"])
+        return pa.RecordBatch.from_arrays(columns, ["docs", "digests", "first", "terms", "starts", "places"])
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        docs, counts, postings, size = [], [], [], 0
+        docs, digests, counts, postings, size = [], [], [], [], 0
         for batch in batches:
-            ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
+            ids = batch.column("doc_id").cast(pa.int64())
             for i, data, offsets in slices(*utf8(batch.column("text"))):
                 words = hash_words(data, offsets)
                 if size and size + len(words.hash) > SHARD_WORDS:
-                    yield shard(docs, counts, postings)
-                    docs, counts, postings, size = [], [], [], 0
+                    yield shard(docs, digests, counts, postings)
+                    docs, digests, counts, postings, size = [], [], [], [], 0
                 term = np.searchsorted(vocabulary, words.hash)
                 at = np.flatnonzero(np.append(vocabulary, 0)[term] == words.hash) if len(vocabulary) else term[:0]
                 postings.append(term[at].astype(np.uint64) << np.uint64(32) | (at + size).astype(np.uint64))
-                docs.append(ids[i : i + len(offsets) - 1])
+                docs.append(ids.slice(i, len(offsets) - 1))
+                digests.append(batch.column("digest").slice(i, len(offsets) - 1))
                 counts.append(np.diff(words.first))
                 size += len(words.hash)
         if docs:
-            yield shard(docs, counts, postings)
+            yield shard(docs, digests, counts, postings)
 
-    return documents.select("doc_id", "text").mapInArrow(build, INDEX_SCHEMA)
+    return documents.select("doc_id", "text", F.xxhash64("text").alias("digest")).mapInArrow(build, INDEX_SCHEMA)
 
 
 def count_terms(index: DataFrame, size: int) -> np.ndarray:
@@ -148,6 +158,8 @@ def _search(phrases: list[Phrase], frequency: np.ndarray) -> Callable:
         ends = np.searchsorted(pairs // len(items), np.arange(docs + 1)).astype(np.int32)
         return pa.ListArray.from_arrays(ends, pa.array(items, pa.string()).take(pa.array(pairs % len(items))))
 
+    names = ["doc_id", "digest", "n_words", "items", "near_items", "spans"]
+
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         windows, rarest = [], []
         for i, phrase in enumerate(phrases):
@@ -157,7 +169,7 @@ def _search(phrases: list[Phrase], frequency: np.ndarray) -> Callable:
                 windows.append((i, terms, np.argsort(frequency[terms], kind="stable")))
             distinct = np.unique(phrase.terms)
             rarest.append(distinct[np.argsort(frequency[distinct], kind="stable")][:NEAR_WORDS].tolist())
-        items = np.array([p.item for p in phrases] or [""], object)
+        items, item_of = np.unique(np.array([p.item for p in phrases] or [""], object), return_inverse=True)
         for batch in batches:
             for row in batch.to_pylist():
                 first, docs = np.array(row["first"]), len(row["docs"])
@@ -176,10 +188,10 @@ def _search(phrases: list[Phrase], frequency: np.ndarray) -> Callable:
                         starts, owner = starts[inside], owner[inside]
                         cover[starts] += 1
                         cover[starts + len(terms)] -= 1
-                        exact.append(np.stack([owner, np.full(len(owner), i)]))
+                        exact.append(np.stack([owner, np.full(len(owner), item_of[i])]))
                 for i, terms in enumerate(rarest):
                     owner = np.unique(doc_of(near_places(lists, terms)))
-                    near.append(np.stack([owner, np.full(len(owner), i)]))
+                    near.append(np.stack([owner, np.full(len(owner), item_of[i])]))
                 hit = np.append(np.cumsum(cover)[:-1] > 0, False)
                 begins = np.zeros(len(hit), bool)
                 begins[first] = True
@@ -189,12 +201,13 @@ def _search(phrases: list[Phrase], frequency: np.ndarray) -> Callable:
                 spans = pa.StructArray.from_arrays([pa.array(start - base), pa.array(end - base)], ["start", "end"])
                 columns = [
                     pa.array(row["docs"], pa.int64()),
+                    pa.array(row["digests"], pa.int64()),
                     pa.array(np.diff(first)),
                     lists_of(*np.concatenate(exact, 1), docs, items),
                     lists_of(*np.concatenate(near, 1), docs, items),
                     pa.ListArray.from_arrays(np.searchsorted(start, first).astype(np.int32), spans),
                 ]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_words", "items", "near_items", "spans"])
+                yield pa.RecordBatch.from_arrays(columns, names)
 
     return search
 
@@ -202,9 +215,10 @@ def _search(phrases: list[Phrase], frequency: np.ndarray) -> Callable:
 def find_passages(documents: DataFrame, tests: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Occurrences of test texts (item_id, text) in every document (doc_id, text).
 
-    Returns per document: doc_id, n_words, items (ids of test texts of which WINDOW_WORDS words in a
-    row occur, or all words of a shorter text), near_items (ids of test texts whose rarest words
-    occur close together) and spans (word ranges that exact occurrences cover, disjoint).
+    Returns a row per document, also where ids repeat or are null: doc_id, n_words, items (ids of test
+    texts of which WINDOW_WORDS words in a row occur, or all words of a shorter text), near_items (ids
+    of test texts whose rarest words occur close together) and spans (word ranges that exact
+    occurrences cover, disjoint).  Ids are distinct and in order, also where test texts share one.
     Null texts have no words; test texts without words are never found; a null item_id reads as
     an empty one.
     """
@@ -219,18 +233,21 @@ def find_passages(documents: DataFrame, tests: DataFrame, block_bytes: int = BLO
         search = _search(phrases, count_terms(index, len(vocabulary)))
         found.append(index.mapInArrow(search, MATCH_SCHEMA))
     if blocks == 1:
-        return found[0]
+        return found[0].drop("digest")
     merged = found[0]
     for part in found[1:]:
         merged = merged.union(part)
-    gather = [F.array_distinct(F.flatten(F.collect_list(c))).alias(c) for c in ("items", "near_items", "spans")]
-    merged = merged.groupBy("doc_id").agg(F.first("n_words").alias("n_words"), *gather)
-    joined = """aggregate(array_sort(spans), cast(array() as array<struct<start:bigint,end:bigint>>), (done, s) ->
+    # Documents that are equal in id and text have equal rows: they are merged as one and then repeated.
+    gather = [F.array_sort(F.array_distinct(F.flatten(F.collect_set(c)))).alias(c) for c in ("items", "near_items", "spans")]
+    copies = (F.count("*") / blocks).cast("int").alias("copies")
+    merged = merged.groupBy("doc_id", "digest").agg(F.first("n_words").alias("n_words"), *gather, copies)
+    joined = """aggregate(spans, cast(array() as array<struct<start:bigint,end:bigint>>), (done, s) ->
         if(size(done) > 0 and element_at(done, -1).end >= s.start,
            concat(slice(done, 1, size(done) - 1), array(named_struct('start', element_at(done, -1).start,
                   'end', greatest(element_at(done, -1).end, s.end)))),
            concat(done, array(s))))"""
-    return merged.withColumn("spans", F.expr(joined))
+    merged = merged.withColumn("spans", F.expr(joined)).withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    return merged.drop("digest", "copies", "copy")
 
 
 def contamination(documents: DataFrame, tests: DataFrame) -> DataFrame:

@@ -120,6 +120,18 @@ def test_decontamination(spark, block_bytes):
     assert none.where("contaminated or n_items > 0").count() == 0
 
 
+@pytest.mark.parametrize("block_bytes", [1 << 20, 30])
+def test_decontamination_with_repeated_ids(spark, block_bytes):
+    first, second, third = "one two three four five", "six seven eight nine ten", "red green blue pink grey"
+    tests = spark.createDataFrame([("b", first), ("b", second), ("a", third)], "item_id string, text string")
+    rows = [(1, f"{first} {second} {third}"), (1, third), (2, "x"), (2, "x"), (None, first), (None, "x"), (2**60 + 1, "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    found = decontamination.find_passages(docs, tests, block_bytes).collect()
+    expected = [(1, 15, ["a", "b"]), (1, 5, ["a"]), (2, 1, []), (2, 1, []), (None, 5, ["b"]), (None, 1, []), (2**60 + 1, 1, [])]
+    assert sorted(map(str, ((r.doc_id, r.n_words, r["items"]) for r in found))) == sorted(map(str, expected))
+    assert all(r.near_items == r["items"] for r in found)
+
+
 def test_pieces_equal_the_library(spark):
     model = pieces.read_model()
     library = pieces.Encoder(model).processor
