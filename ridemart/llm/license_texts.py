@@ -1,6 +1,7 @@
 """Notices by which works are put under common licences, as their authors or stewards word them."""
 
 LICENSE_TEXTS = {
+    "All-Rights-Reserved": ["All rights reserved."],
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0.",
         "Unless required by applicable law or agreed to in writing, software distributed under the License is "

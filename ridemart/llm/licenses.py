@@ -5,7 +5,7 @@ long that overlap by half, so that every passage lies whole in some window.  Win
 are sets of word triples.  Each band holds the least of the triples' hashes under one hash
 function; a window is compared with the passages it shares a band with.  A passage of k triples
 in a window of n shares no band in (1 - k / n) ** BANDS of all cases: for the shortest notices,
-with 2 of 22 triples, 1 in 450,000.  What is retrieved is then verified exactly.
+with 1 of 22 triples, 1 in 450,000.  What is retrieved is then verified exactly.
 
 Windows without a single triple of any notice cannot match and are left out before hashing.
 """
@@ -20,7 +20,7 @@ from ridemart.sources.tables import read_table
 
 TRIPLE = 3
 PASSAGE_WORDS = 12
-BANDS = 136
+BANDS = 280
 # Share of a passage's triples that a window must hold.
 CONTAINMENT = 0.6
 

@@ -182,6 +182,11 @@ def test_licenses(spark):
     assert found == {(0, "Apache-2.0"), (len(texts) - 1, "MIT")}
 
 
+def test_shortest_licence_notice(spark):
+    found = licenses.find_licenses(table(spark, [f"{prose(i, 40 + i)} All rights reserved. {prose(i)}" for i in range(20)]))
+    assert sorted((r.doc_id, r.license) for r in found.collect()) == [(i, "All-Rights-Reserved") for i in range(20)]
+
+
 def test_token_files_equal_the_library(spark, scratch):
     texts = [*ODD_TEXTS, *[prose(i, 50) for i in range(100)], "don't <|endoftext|> ΑΣ x"]
     content = token_files.read_tokenizer()
