@@ -7,11 +7,16 @@ function; a window is compared with the passages it shares a band with.  A passa
 in a window of n shares no band in (1 - k / n) ** BANDS of all cases: for the shortest notices,
 with 1 of 22 triples, 1 in 450,000.  What is retrieved is then verified exactly.
 
+Notices of related licences have most triples in common.  A passage therefore counts only if the
+window holds a triple of it that tells it from each such passage of another licence.
+
 Windows without a single triple of any notice cannot match and are left out before hashing.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,7 +52,7 @@ def notice_passages(spark: SparkSession, notices: dict[str, list[str]] | None =
     rows = []
     for name, texts in (notices or LICENSE_TEXTS).items():
         for notice, text in enumerate(texts):
-            words = text.split()
+            words = re.findall("[a-z0-9]+", text.lower())
             count = -(-len(words) // PASSAGE_WORDS)
             size = -(-len(words) // count)
             rows += [(name, notice, k, " ".join(words[k * size : (k + 1) * size])) for k in range(count)]
@@ -55,6 +60,15 @@ def notice_passages(spark: SparkSession, notices: dict[str, list[str]] | None =
     return passages.select("license", "notice", "passage", F.array_distinct(triples("text")).alias("passage_triples"))
 
 
+def related_passages(passages: DataFrame) -> DataFrame:
+    """license, notice, passage and related: triples of each passage of another licence that shares some but not all of its."""
+    others = passages.select(F.col("license").alias("other"), F.col("passage_triples").alias("other_triples"))
+    shared = F.arrays_overlap("passage_triples", "other_triples")
+    differs = F.size(F.array_except("passage_triples", "other_triples")) > 0
+    pairs = passages.join(F.broadcast(others), (F.col("license") != F.col("other")) & shared & differs, "left")
+    return pairs.groupBy("license", "notice", "passage").agg(F.collect_set("other_triples").alias("related"))
+
+
 def find_licenses(documents: DataFrame, notices: dict[str, list[str]] | None = None) -> DataFrame:
     """Licences whose notices stand in documents (doc_id, text).
 
@@ -71,9 +85,10 @@ def find_licenses(documents: DataFrame, notices: dict[str, list[str]] | None = N
     windows = windows.where(F.arrays_overlap("window", known))
     hashed = windows.select("*", F.explode(bands("window")).alias("band"))
     templates = passages.select("*", F.explode(bands("passage_triples")).alias("band"))
-    met = hashed.join(F.broadcast(templates), "band").where(
-        F.size(F.array_intersect("passage_triples", "window")) >= CONTAINMENT * F.size("passage_triples")
-    )
+    held = F.array_intersect("passage_triples", "window")
+    met = hashed.join(F.broadcast(templates), "band").where(F.size(held) >= CONTAINMENT * F.size("passage_triples"))
+    met = met.join(F.broadcast(related_passages(passages)), ["license", "notice", "passage"])
+    met = met.where(F.forall("related", lambda other: F.size(F.array_except(held, other)) > 0))
     found = met.groupBy("doc_id", "license", "notice", "passage").agg(F.min("first_word").alias("first_word"))
     found = found.groupBy("doc_id", "license", "notice").agg(F.count("*").alias("n"), F.min("first_word").alias("first_word"))
     whole = passages.groupBy("license", "notice").agg(F.count("*").alias("passages"))

@@ -187,6 +187,23 @@ def test_shortest_licence_notice(spark):
     assert sorted((r.doc_id, r.license) for r in found.collect()) == [(i, "All-Rights-Reserved") for i in range(20)]
 
 
+def test_licenses_told_apart(spark):
+    kinds = {"": "", "-NonCommercial": "-NC", "-ShareAlike": "-SA", "-NoDerivatives": "-ND"}
+    kinds |= {"-NonCommercial-ShareAlike": "-NC-SA", "-NonCommercial-NoDerivatives": "-NC-ND"}
+    notices = []
+    for long, short in kinds.items():
+        notices.append((f"This work is licensed under a Creative Commons Attribution{long} 4.0 International License.", f"CC-BY{short}"))
+        notices.append((f"Licensed under CC BY{short} 4.0.", f"CC-BY{short}"))
+    for word, name in (("", "GPL"), ("Lesser ", "LGPL"), ("Affero ", "AGPL")):
+        notices.append((f"This work is licensed under the GNU {word}General Public License, version 3.", name))
+        notices.append((f"you can modify it under the terms of the GNU {word}General Public License as published by", name))
+    notices.append(("Licensed under the Apache License, Version 1.1.", "Apache-1.1"))
+    notices.append(("All rights reserved.", "All-Rights-Reserved"))
+    texts = [f"{prose(i, 40 + shift)} {text} {prose(i + 50, 40)}" for shift in (0, 5, 9) for i, (text, _) in enumerate(notices)]
+    found = licenses.find_licenses(table(spark, texts)).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == [(i, name) for i, (_, name) in enumerate(notices * 3)]
+
+
 def test_token_files_equal_the_library(spark, scratch):
     texts = [*ODD_TEXTS, *[prose(i, 50) for i in range(100)], "don't <|endoftext|> ΑΣ x"]
     content = token_files.read_tokenizer()
