@@ -88,12 +88,13 @@ class Words:
     first: np.ndarray  # one more than texts
 
 
-def hash_words(data: np.ndarray, offsets: np.ndarray) -> Words:
+def hash_words(data: np.ndarray, offsets: np.ndarray, is_word: np.ndarray = IS_WORD) -> Words:
+    """Words of texts given as ``utf8`` returns them; ``is_word`` tells of each byte if words hold it."""
     n = len(data)
     if not n:
         empty = np.zeros(len(offsets), np.int64)
         return Words(np.zeros(0, np.uint64), np.zeros(0, np.int64), empty)
-    inside = IS_WORD[data]
+    inside = is_word[data]
     before = np.empty(n, bool)
     before[0] = False
     before[1:] = inside[:-1]
