@@ -27,6 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,7 +48,7 @@ END = np.uint64(0)
 IS_WORD = np.ones(256, bool)
 IS_WORD[[0x20, *range(0x09, 0x0E)]] = False
 
-BLOCKS = "block long, doc_ids binary, ends binary, sequence binary, words binary, counts binary"
+BLOCKS = "block long, tokens long, doc_ids binary, ends binary, sequence binary, words binary, counts binary"
 WORDS_ASKED = "block long, shard long, words binary, counts binary"
 WORDS_ANSWERED = "block long, shard long, numbers binary, counts binary, tokens long, known long"
 PAIRS_ASKED = "block long, shard long, contexts binary, totals binary, sizes binary, successors binary, counts binary"
@@ -55,22 +56,30 @@ PAIRS_ANSWERED = "block long, shard long, codes binary"
 SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """An array's bytes, all first ones, then all second ones and so on, compressed."""
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(len(values), -1).T
+    return zstandard.compress(planes.tobytes(), 1)
+
+
+def _values(value: pa.Scalar, kind: type) -> np.ndarray:
+    """The array that ``_packed`` was given."""
+    planes = np.frombuffer(zstandard.decompress(value.as_buffer()), np.uint8)
+    return np.ascontiguousarray(planes.reshape(np.dtype(kind).itemsize, -1).T).view(kind).reshape(-1)
+
+
 def _table(schema: str, rows: list[tuple]) -> pa.Table:
-    """Rows as an Arrow table; numpy arrays become binary values."""
+    """Rows as an Arrow table; numpy arrays become packed binary values."""
     kinds = {"long": pa.int64(), "binary": pa.binary(), "double": pa.float64()}
     fields = [field.split() for field in schema.split(", ")]
     columns = list(zip(*rows)) or [()] * len(fields)
     arrays = [
-        pa.array([x.tobytes() if isinstance(x, np.ndarray) else x for x in column], kinds[kind])
+        pa.array([_packed(x) if isinstance(x, np.ndarray) else x for x in column], kinds[kind])
         for column, (_, kind) in zip(columns, fields)
     ]
     return pa.table(arrays, names=[name for name, _ in fields])
 
 
-def _values(value: pa.Scalar, kind: type) -> np.ndarray:
-    return np.frombuffer(value.as_buffer(), kind) if value.is_valid else np.zeros(0, kind)
-
-
 class EliasFano:
     """An ascending list of numbers in little space: low bytes as they are, the rest in unary."""
 
@@ -163,7 +172,7 @@ def _make_block(number: int, doc_ids: list, learn: list, hashes: list, lengths:
     learnt = np.repeat(np.concatenate(learn), np.diff(ends, prepend=0))
     counts = np.bincount(sequence[learnt], minlength=len(words)).astype(np.uint32)
     signed_ends = np.where(np.concatenate(learn), ends, -ends)  # negative: not learnt from
-    return number, np.concatenate(doc_ids), signed_ends, sequence, words[order], counts
+    return number, len(sequence), np.concatenate(doc_ids), signed_ends, sequence, words[order], counts
 
 
 def make_blocks(documents: DataFrame, tokens: int = BLOCK_TOKENS) -> DataFrame:
@@ -282,7 +291,8 @@ def find_pairs(blocks: DataFrame, words: DataFrame, shards: int, tokens: int) ->
         def joined(name: str, kind: type) -> np.ndarray:
             return np.concatenate([_values(x, kind) for x in asked[name]])
 
-        sizes, successors = joined("sizes", np.uint32), joined("successors", np.int64)
+        blocks = [_values(x, np.int64) for x in asked["successors"]]
+        sizes, successors = joined("sizes", np.uint32), np.concatenate(blocks)
         context, total = (np.repeat(joined(*c), sizes) for c in (("contexts", np.int64), ("totals", np.float32)))
         counts = joined("counts", np.uint32)
         learnt = np.flatnonzero(counts)
@@ -292,8 +302,8 @@ def find_pairs(blocks: DataFrame, words: DataFrame, shards: int, tokens: int) ->
         sums = np.add.reduceat(counts[learnt], first, dtype=np.int64) if len(first) else np.zeros(0)
         trie = Trie(c[first], s[first], _code(sums / (total[learnt[first]] + PRIOR)))
         rows, start = [], 0
-        for block, shard, size in zip(asked["block"].to_pylist(), asked["shard"].to_pylist(), asked["successors"]):
-            some = slice(start, start + len(size.as_buffer()) // 8)
+        for block, shard, size in zip(asked["block"].to_pylist(), asked["shard"].to_pylist(), map(len, blocks)):
+            some = slice(start, start + size)
             rows.append((block, shard, trie.find(context[some], successors[some])))
             start = some.stop
         return _table(PAIRS_ANSWERED, rows)
@@ -318,9 +328,10 @@ def score_texts(
     # Small row groups, as a row holds a whole block.
     make_blocks(given, block_tokens).write.option("compression", "zstd").option("parquet.block.size", 16 << 20).parquet(path)
     blocks = spark.read.schema(BLOCKS).parquet(path)
-    size = blocks.agg(F.sum(F.octet_length("sequence") / 4)).first()[0] or 0
-    shards = 1 + int(size) // shard_tokens
+    size = blocks.agg(F.sum("tokens")).first()[0] or 0
+    shards = 1 + size // shard_tokens
     words = cut(count_words(blocks, shards))
+    blocks = blocks.drop("counts")
     tokens, known = (x or 0 for x in words.agg(F.sum("tokens"), F.sum("known")).first())
     answers = words.select("block", "shard", "numbers", "counts")
     pairs = find_pairs(blocks, answers, shards, tokens)
