@@ -12,6 +12,7 @@ from __future__ import annotations
 import functools
 import os
 import re
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -141,6 +142,11 @@ def _encoder(model: bytes) -> Encoder:
     return Encoder(model)
 
 
+@functools.lru_cache(maxsize=2)
+def _decoder(model: bytes) -> sentencepiece.SentencePieceProcessor:
+    return sentencepiece.SentencePieceProcessor(model_proto=model)
+
+
 def _in_parts(function, values: pa.Array, size: int = 256) -> pa.Array:
     """Apply a function to a few values at a time, which bounds what a task holds."""
     parts = [function(values.slice(i, size)) for i in range(0, max(1, len(values)), size)]
@@ -149,7 +155,16 @@ def _in_parts(function, values: pa.Array, size: int = 256) -> pa.Array:
 
 def encode(text: Column | str, model: bytes) -> Column:
     """Piece ids of a text column as array<int>, without begin or end ids; a null text is empty."""
-    return F.arrow_udf(lambda texts: _in_parts(_encoder(model).encode, texts), "array<int>")(text)
+
+    def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = _encoder(model)
+        try:
+            for texts in batches:
+                yield _in_parts(encoder.encode, texts)
+        finally:  # Python workers outlive their tasks, and later ones need the memory
+            encoder.pool.clear()
+
+    return F.arrow_udf(encoded, "array<int>")(text)
 
 
 def decode(ids: Column | str, model: bytes) -> Column:
@@ -157,7 +172,7 @@ def decode(ids: Column | str, model: bytes) -> Column:
 
     def texts(values: pa.Array) -> pa.Array:
         ids, ends = values.values.to_numpy(), values.offsets.to_numpy()
-        decode_one = _encoder(model).processor.decode
+        decode_one = _decoder(model).decode
         return pa.array([decode_one(ids[a:b].tolist()) if b > a else "" for a, b in zip(ends[:-1], ends[1:])], pa.string())
 
     return F.arrow_udf(lambda values: _in_parts(texts, values), "string")(ids)
