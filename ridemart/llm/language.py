@@ -24,7 +24,6 @@ from ridemart.sources.tables import read_table
 UNKNOWN = "und"
 PROFILE_SIZE = 400
 MAX_GRAM = 3
-_COUNT_LIMIT = (1 << 20) - 1
 
 # Bytes as n-gram symbols: 0 separates words.
 _SYMBOL = np.zeros(256, np.uint32)
@@ -103,15 +102,17 @@ def identify(text: Column | str, profiles: dict[str, list[int]], size: int = PRO
 
     def nearest(texts: pa.Array) -> pa.Array:
         best = np.full(len(texts), -1)
-        score = np.zeros(len(texts))
+        score, latin = np.zeros(len(texts)), np.zeros(len(texts), np.int64)
         data, offsets = utf8(texts)
         for i, d, o in slices(data, offsets) if names else ():
             docs = len(o) - 1
             values, counts = count_values(_grams(d, o, np.arange(docs), 26))
             owner, gram = values >> np.uint64(26), values & np.uint64((1 << 26) - 1)
-            fewer = np.uint64(_COUNT_LIMIT) - np.minimum(counts, _COUNT_LIMIT).astype(np.uint64)
-            ranked = np.sort(owner << np.uint64(46) | fewer << np.uint64(26) | gram)
-            owner = (ranked >> np.uint64(46)).astype(np.int64)
+            # A slice of several texts is short, so counts take 26 bits at most; a long text is alone in its
+            # slice, and its owner is 0.  Texts keep their places in order.
+            fewer = (counts.max(initial=0) - counts).astype(np.uint64)
+            ranked = np.sort(owner << np.uint64(52) | fewer << np.uint64(26) | gram)
+            owner = owner.astype(np.int64)
             place = np.arange(len(ranked)) - np.searchsorted(owner, np.arange(docs))[owner]
             top = place < size
             owner, place = owner[top], place[top]
@@ -126,8 +127,8 @@ def identify(text: Column | str, profiles: dict[str, list[int]], size: int = PRO
             some = most > 0
             best[i : i + docs] = np.where(some, nearest_one, -1)
             score[i : i + docs] = np.where(some, 1 - apart.min(0) / np.maximum(most, 1), 0)
-        latin = np.add.reduceat(np.append((_SYMBOL[data] > 0) & (data < 128), 0), offsets[:-1]) if len(texts) else best
-        latin = np.where(np.diff(offsets) > 0, latin, 0)
+            letters = np.flatnonzero((_SYMBOL[d] > 0) & (d < 128))
+            latin[i : i + docs] = np.diff(np.searchsorted(letters, o))
         for i in np.flatnonzero((latin == 0) & (best >= 0)):  # perhaps only signs and digits beyond ASCII
             if not any(c.isalpha() for c in texts[int(i)].as_py()):
                 best[i], score[i] = -1, 0
