@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ridemart.llm.pool import for_a_task
 from ridemart.llm.words import count_values, slices, utf8
 from ridemart.sources.tables import read_table
 
@@ -135,7 +136,7 @@ def identify(text: Column | str, profiles: dict[str, list[int]], size: int = PRO
         lang = pa.array([*names, UNKNOWN]).take(pa.array(np.where(best < 0, len(names), best)))
         return pa.StructArray.from_arrays([lang, pa.array(score)], ["lang", "score"])
 
-    return F.arrow_udf(nearest, "lang string, score double")(text)
+    return F.arrow_udf(for_a_task(nearest), "lang string, score double")(text)
 
 
 def held_out(doc_id: Column | str = "doc_id") -> Column:

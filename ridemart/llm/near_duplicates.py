@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridemart.llm.graphs import components, cut
+from ridemart.llm.pool import for_a_task
 from ridemart.llm.words import FACTORS, count_values, hash_words, mix, shingles, slices, utf8
 from ridemart.sources.tables import read_table
 
@@ -155,7 +156,7 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY)
     doc_id.  A text of fewer than five words is one shingle.  Texts without a word are alike
     only if equal; a null text counts as an empty one.
     """
-    sketch = F.arrow_udf(_sketch, "content long, content2 long, size long, bands array<long>")
+    sketch = F.arrow_udf(for_a_task(_sketch), "content long, content2 long, size long, bands array<long>")
     sketches = cut(documents.select("doc_id", sketch("text").alias("s")).select("doc_id", "s.*"))
     texts = sketches.groupBy("content", "content2").agg(F.min("doc_id").alias("node"))
     copies = sketches.join(texts, ["content", "content2"])
@@ -167,7 +168,7 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY)
     central = meetings.groupBy("node").agg(F.sum("met").alias("central"))
     wanted = central.select(F.col("node").alias("doc_id"))
     sets = documents.select("doc_id", "text").join(wanted, "doc_id")
-    sets = cut(sets.select(F.col("doc_id").alias("node"), F.arrow_udf(_shingle_set, "array<int>")("text").alias("set")))
+    sets = cut(sets.select(F.col("doc_id").alias("node"), F.arrow_udf(for_a_task(_shingle_set), "array<int>")("text").alias("set")))
 
     live = cut(meetings.drop("met").join(central, "node"))
     leaders = live.groupBy("bucket").agg(F.max(F.struct("central", "node", "size")).alias("l"))

@@ -12,7 +12,6 @@ from __future__ import annotations
 import functools
 import os
 import re
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +19,7 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridemart.llm.pool import WordPool
+from ridemart.llm.pool import WordPool, for_a_task
 from ridemart.sources.tables import read_table
 
 MODEL_FILE = "piece_bpe_32k.model"
@@ -155,15 +154,7 @@ def _in_parts(function, values: pa.Array, size: int = 256) -> pa.Array:
 
 def encode(text: Column | str, model: bytes) -> Column:
     """Piece ids of a text column as array<int>, without begin or end ids; a null text is empty."""
-
-    def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = _encoder(model)
-        try:
-            for texts in batches:
-                yield _in_parts(encoder.encode, texts)
-        finally:  # Python workers outlive their tasks, and later ones need the memory
-            encoder.pool.clear()
-
+    encoded = for_a_task(lambda texts: _in_parts(_encoder(model).encode, texts), lambda: _encoder(model).pool.clear())
     return F.arrow_udf(encoded, "array<int>")(text)
 
 
@@ -175,7 +166,7 @@ def decode(ids: Column | str, model: bytes) -> Column:
         decode_one = _decoder(model).decode
         return pa.array([decode_one(ids[a:b].tolist()) if b > a else "" for a, b in zip(ends[:-1], ends[1:])], pa.string())
 
-    return F.arrow_udf(lambda values: _in_parts(texts, values), "string")(ids)
+    return F.arrow_udf(for_a_task(lambda values: _in_parts(texts, values)), "string")(ids)
 
 
 def pieces_job(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:

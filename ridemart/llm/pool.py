@@ -1,14 +1,40 @@
-"""Encoding each distinct word once."""
+"""Encoding each distinct word once, and giving memory back after tasks."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import ctypes
+from collections.abc import Callable, Iterator
 from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
 
 
+def give_back_memory() -> None:
+    """Return freed memory to the system; Arrow and the C library keep it for the process otherwise."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only in the GNU library
+    if trim:
+        trim(0)
+
+
+def for_a_task(function: Callable[[pa.Array], pa.Array], at_end: Callable[[], None] = lambda: None) -> Callable:
+    """A function for Arrow UDFs that applies ``function`` to each batch and cleans up after the task.
+
+    Python workers outlive their tasks, and the memory that one holds is missing to later stages.
+    """
+
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        try:
+            for batch in batches:
+                yield function(batch)
+        finally:
+            at_end()
+            give_back_memory()
+
+    return apply
+
+
 class _Numbers(dict):
     """Numbers words in the order in which they are first asked for."""
 
