@@ -6,28 +6,31 @@ table and the station dimension as loads arrive, and keep bronze idempotent unde
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridemart.functions.columns import yyyymm
 from ridemart.operators.cleaning import valid_rides
 from ridemart.operators.incremental import (
+    after_high_water,
     change_versions,
     compact_versions,
     dense_ids_by_first_run,
     mark_before_each_run,
-    upsert_partitions,
 )
 from ridemart.operators.relational import collapse_by_key, join_dimension, latest_per_key
 from ridemart.plans.silver import SILVER_TRIPS_CTE, VALID_RIDES_CTE, ride_version_order, shape_trips
 from ridemart.plans.star import station_observations
-from ridemart.plans.warehouse import job_folder
-from ridemart.schemas import RIDE_LOADS, SILVER_TRIPS, names
-from ridemart.sources.sinks import overwrite_partitions
+from ridemart.plans.warehouse import state_folder
+from ridemart.schemas import RIDE_LOADS, SILVER_TRIPS, ddl, names
+from ridemart.sources.month_table import MonthTable
 from ridemart.sources.tables import RIDE_LOADS as RIDE_LOADS_TABLE
 from ridemart.sources.tables import read_table
 
 SILVER_COLUMNS = names(SILVER_TRIPS)
+SILVER_DDL = ddl(SILVER_TRIPS)
 PARTITION = "ride_month"
 
 
@@ -37,34 +40,58 @@ def versions_per_load(ride_loads: DataFrame, load_cols: list[str]) -> DataFrame:
     return latest_per_key(valid, ["ride_id", *load_cols], ride_version_order(valid.columns))
 
 
+def loads_to_take(ride_loads: DataFrame, notes: dict[str, str]) -> dict[int, dict[str, str]]:
+    """Loads, in order of arrival, that a table's notes don't have yet, each with its own note.
+
+    A note has a load's number of rows, so a load that has grown since is taken again.
+    """
+    rows = ride_loads.groupBy("load_id").agg(F.max("_ingested_at").alias("t"), F.count("*").alias("n"))
+    noted = {r["load_id"]: {f"load {r['load_id']}": str(r["n"])} for r in rows.orderBy("t", "load_id").collect()}
+    return {load: note for load, note in noted.items() if not note.items() <= notes.items()}
+
+
 # --- strict high-water replay -------------------------------------------------------------------
 
 
-def trips_high_water_load(spark: SparkSession, ride_loads: DataFrame) -> DataFrame:
-    """Replay of the strict high-water clean-ride refresh, one run per distinct load stamp.
+def trips_high_water_load(spark: SparkSession, ride_loads: DataFrame, path: str) -> DataFrame:
+    """The strict high-water clean-ride refresh: upserts the newly loaded rides into the table at ``path``.
+
+    A run belongs to each load stamp.  It builds the clean rides from bronze up to its stamp, keeps
+    those dated strictly after the table's greatest ride_date (all of them while the table is
+    empty) and upserts them by ride_id.  A stamp's rows are newer than all earlier ones, so run
+    k's candidates are exactly the rides whose newest valid version carries stamp k, and the mark
+    before each run is the running maximum of earlier candidates' dates.  The runs that are due
+    are therefore taken together: their marks come from one small aggregate per stamp, and their
+    rides are filtered and merged (latest kept run wins) in one distributed pass.
 
-    Run k rebuilds the clean rides from bronze up to stamp k, keeps those dated strictly after
-    the target's greatest ride_date (all of them while the target is empty) and upserts them by
-    ride_id.  A stamp's rows are newer than all earlier ones, so run k's candidates are exactly
-    the rides whose newest valid version carries stamp k, and the mark before each run is the
-    running maximum of earlier candidates' dates.  The marks come from one small aggregate per
-    stamp; the rides are then filtered and merged (latest kept run wins) in one distributed pass.
-    Late rides, same-day rides and corrections dated on or before the mark are lost, as in the
-    refresh being reproduced.
+    The table's mark and last run are stored with it in one step, so a refresh that was stopped is
+    done again from the same mark.  Late rides, same-day rides and corrections dated on or before
+    the mark are lost; that is how this refresh works.
     """
-    candidates = shape_trips(versions_per_load(ride_loads, ["_ingested_at"]), keep=["_ingested_at"])
+    table = MonthTable(spark, path, PARTITION, SILVER_DDL)
+    last, mark = (table.notes.get(name) for name in ("last_run", "mark"))
+    due = after_high_water(ride_loads, "_ingested_at", last and F.timestamp_micros(F.lit(int(last))))
+    runs = due.groupBy("_ingested_at").agg(F.unix_micros("_ingested_at").alias("micros")).orderBy("micros").collect()
+    if not runs:
+        return table.read().select(*SILVER_COLUMNS)
+    candidates = shape_trips(versions_per_load(due, ["_ingested_at"]), keep=["_ingested_at"])
     per_run = {r["_ingested_at"]: r["best"] for r in candidates.groupBy("_ingested_at").agg(F.max("ride_date").alias("best")).collect()}
-    runs = sorted(r["_ingested_at"] for r in ride_loads.select("_ingested_at").distinct().collect())
-    marks = mark_before_each_run(spark, runs, per_run).withColumnRenamed("run", "_ingested_at")
-    kept = join_dimension(candidates, marks, "_ingested_at").where(
+    before = datetime.date.fromisoformat(mark) if mark else None
+    marks = mark_before_each_run(spark, [r["_ingested_at"] for r in runs], per_run, before)
+    kept = join_dimension(candidates, marks.withColumnRenamed("run", "_ingested_at"), "_ingested_at").where(
         F.col("mark_before").isNull() | (F.col("ride_date") > F.col("mark_before"))
     )
-    return latest_per_key(kept, ["ride_id"], ["_ingested_at"]).select(*SILVER_COLUMNS)
+    rides = latest_per_key(kept, ["ride_id"], ["_ingested_at"]).select(*SILVER_COLUMNS, yyyymm("ride_date").alias(PARTITION))
+    notes = {"last_run": str(runs[-1]["micros"])}
+    dates = [d for d in (before, *per_run.values()) if d is not None]
+    table.upsert(rides, "ride_id", notes=notes | ({"mark": max(dates).isoformat()} if dates else {}))
+    return table.read().select(*SILVER_COLUMNS)
 
 
 def trips_high_water_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The strict high-water clean-ride refresh replayed over every load."""
-    return trips_high_water_load(spark, read_table(spark, data_dir, RIDE_LOADS_TABLE))
+    """The strict high-water clean-ride refresh, brought up to date with every load."""
+    folder = state_folder(spark, data_dir, "trips_high_water_load", [RIDE_LOADS_TABLE])
+    return trips_high_water_load(spark, read_table(spark, data_dir, RIDE_LOADS_TABLE), f"{folder}/trips")
 
 
 # --- upsert replay ------------------------------------------------------------------------------
@@ -117,29 +144,25 @@ def upsert_batch(rides: DataFrame) -> DataFrame:
     return shaped.withColumn(PARTITION, yyyymm("ride_date"))
 
 
-def trips_upsert_replay(spark: SparkSession, ride_loads: DataFrame, target: str, loads: list | None = None) -> DataFrame:
-    """Upsert each load, alone and in arrival order, into a month-partitioned clean-ride table.
+def trips_upsert_replay(spark: SparkSession, ride_loads: DataFrame, path: str, loads: list | None = None) -> DataFrame:
+    """Upsert each load, alone and in arrival order, into the month-partitioned clean-ride table at ``path``.
 
-    Each run rewrites only the months it touches, including a month that held a replaced
-    version; a month left empty is emptied.  Merges keep the greater version (newest load
-    stamp, then silver's tiebreaks), so a rerun of any load leaves the table unchanged and the
-    end state equals the clean ride table.  Returns the target's silver columns.
+    Takes the loads that the table has not had yet, or those given.  Each run rewrites only the
+    months it touches, including a month that held a replaced version; a month left empty leaves
+    the table.  Merges keep the greater version (newest load stamp, then silver's tiebreaks), so
+    a rerun of any load leaves the table unchanged and the end state equals the clean ride table.
     """
-    if loads is None:
-        loads = [
-            r["load_id"]
-            for r in ride_loads.groupBy("load_id").agg(F.max("_ingested_at").alias("t")).orderBy("t", "load_id").collect()
-        ]
-    for load_id in loads:
-        batch = upsert_batch(ride_loads.where(F.col("load_id") == F.lit(load_id)))
-        upsert_partitions(spark, target, batch, ["ride_id"], PARTITION, TARGET_ORDER, staging_root=f"{target}_staging")
-    return spark.read.parquet(target).select(*SILVER_COLUMNS)
+    table = MonthTable(spark, path, PARTITION, SILVER_DDL)
+    due = loads_to_take(ride_loads, table.notes) if loads is None else dict.fromkeys(loads, {})
+    for load, note in due.items():
+        table.upsert(upsert_batch(ride_loads.where(F.col("load_id") == F.lit(load))), "ride_id", TARGET_ORDER, note)
+    return table.read().select(*SILVER_COLUMNS)
 
 
 def trips_upsert_replay_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late-row-safe refresh: every load upserted by ride id into a partitioned table."""
-    folder = job_folder(spark, data_dir, "trips_upsert_replay", [RIDE_LOADS_TABLE])
-    return trips_upsert_replay(spark, read_table(spark, data_dir, RIDE_LOADS_TABLE), f"{folder}/silver_trips")
+    folder = state_folder(spark, data_dir, "trips_upsert_replay", [RIDE_LOADS_TABLE])
+    return trips_upsert_replay(spark, read_table(spark, data_dir, RIDE_LOADS_TABLE), f"{folder}/trips")
 
 
 # --- stable station ids -------------------------------------------------------------------------
@@ -231,17 +254,27 @@ BRONZE_COMPACTION_SQL = (
 )
 
 
-def compact_bronze_partitions(spark: SparkSession, bronze: DataFrame, target: str) -> DataFrame:
-    """Write the compacted rows of ``bronze`` over the month partitions they touch; return the table."""
-    compacted = bronze_compaction(bronze).withColumn("yyyymm", yyyymm("started_at"))
-    overwrite_partitions(compacted, target, "yyyymm", ["started_at", "ride_id"])
-    return spark.read.parquet(target).select(*names(RIDE_LOADS))
+def compact_bronze(spark: SparkSession, ride_loads: DataFrame, path: str) -> DataFrame:
+    """Bring the compacted bronze table at ``path`` up to date with new loads, and return it.
+
+    Only the new loads' rows are read, and only the months in which they have rides are compacted
+    again, together with what these months held.  Other months keep their files.
+    """
+    table = MonthTable(spark, path, "yyyymm", ddl(RIDE_LOADS))
+    due = loads_to_take(ride_loads, table.notes)
+    if due:
+        rows = ride_loads.where(F.col("load_id").isin(list(due))).withColumn("yyyymm", yyyymm("started_at"))
+        touched = [r[0] for r in rows.select("yyyymm").distinct().collect()]
+        held = table.read(touched).select(*names(RIDE_LOADS)).unionByName(rows.select(*names(RIDE_LOADS)))
+        compacted = bronze_compaction(held).withColumn("yyyymm", yyyymm("started_at"))
+        table.replace_months(compacted, touched, {k: v for note in due.values() for k, v in note.items()})
+    return table.read().select(*names(RIDE_LOADS))
 
 
 def bronze_compaction_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact the bronze ride table so reloads are idempotent."""
-    folder = job_folder(spark, data_dir, "bronze_compaction", [RIDE_LOADS_TABLE])
-    return compact_bronze_partitions(spark, read_table(spark, data_dir, RIDE_LOADS_TABLE), f"{folder}/bronze_rides")
+    folder = state_folder(spark, data_dir, "bronze_compaction", [RIDE_LOADS_TABLE])
+    return compact_bronze(spark, read_table(spark, data_dir, RIDE_LOADS_TABLE), f"{folder}/bronze_rides")
 
 
 # --- station history ----------------------------------------------------------------------------

@@ -49,7 +49,7 @@ PARTITIONED = {"silver_trips": "ride_date", "fact_bike_ride": "started_at"}
 SORT_KEYS = {"silver_trips": ["ride_date", "ride_id"], "fact_bike_ride": ["start_date_id", "ride_id"]}
 
 # Raise this when state kept by older versions of the incremental jobs can't be carried on.
-STATE_VERSION = 1
+STATE_VERSION = 2
 
 _build_lock = threading.Lock()
 # Builds opened by this process, by (Spark application, build folder).
@@ -157,8 +157,9 @@ def job_folder(spark: SparkSession, data_dir: str, name: str, inputs: list[str],
 def state_folder(spark: SparkSession, data_dir: str, name: str, inputs: list[str], root: str | None = None) -> str:
     """Folder that job ``name`` keeps between its runs over the given input tables of ``data_dir``.
 
-    Files that are new in the inputs leave the folder as it is, so the job goes on from where it
-    was.  Once a file that it has been given was changed or removed, it starts afresh in a new one.
+    New input files, and files that are no longer there, leave the folder as it is: the job goes on
+    from where it was, and what it has taken stays.  Only when a file that it has been given has other
+    contents now does it start afresh in a new folder.
     """
     place = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
     home = f"{root or work_root(spark)}/state/{name}-{STATE_VERSION}/{place}"
@@ -166,8 +167,9 @@ def state_folder(spark: SparkSession, data_dir: str, name: str, inputs: list[str
     version = current_version(spark, home)
     if version is not None:
         given = spark.read.parquet(f"{home}/{version}/files")
-        if given.join(files, files.columns, "left_anti").isEmpty():
-            files.join(given, files.columns, "left_anti").write.mode("append").parquet(f"{home}/{version}/files")
+        new = files.join(given, files.columns, "left_anti").cache()
+        if new.join(given, "path", "left_semi").isEmpty():
+            new.write.mode("append").parquet(f"{home}/{version}/files")
             return f"{home}/{version}"
     version = uuid.uuid4().hex[:12]
     files.write.parquet(f"{home}/{version}/files")

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 from ridemart.operators.incremental import after_high_water, upsert_by_key
 from ridemart.operators.relational import extend_surrogate_keys, surrogate_keys
 from ridemart.operators.cleaning import valid_rides
+from ridemart.functions.columns import yyyymm
 from ridemart.plans import replay
 from ridemart.plans.silver import SILVER_TRIPS_SQL, silver_trips
+from ridemart.sources.month_table import MonthTable
 from ridemart.sources.tables import read_table
 from tests.oracle import assert_same_rows, normalized
 
@@ -19,7 +21,7 @@ def _rows(df):
     return normalized(df.collect())
 
 
-def test_high_water_replay_equals_literal_runs(spark, sf_small):
+def test_high_water_replay_equals_literal_runs(spark, sf_small, scratch):
     rides = read_table(spark, sf_small, "ride_loads").cache()
     stamps = sorted(r[0] for r in rides.select("_ingested_at").distinct().collect())
     target = None
@@ -29,8 +31,16 @@ def test_high_water_replay_equals_literal_runs(spark, sf_small):
         batch = after_high_water(built, "ride_date", mark)
         target = batch if target is None else upsert_by_key(target, batch, ["ride_id"])
         target = spark.createDataFrame(target.collect(), target.schema)
-    assert _rows(replay.trips_high_water_load(spark, rides)) == _rows(target)
-    assert replay.trips_high_water_load(spark, rides).count() < silver_trips(rides).count()
+    # Taken all at once, and in three runs of the job of which each goes on from the table's mark.
+    at_once = replay.trips_high_water_load(spark, rides, f"{scratch}/once")
+    assert _rows(at_once) == _rows(target)
+    for last in (stamps[len(stamps) // 3], stamps[len(stamps) // 2], stamps[-1]):
+        in_steps = replay.trips_high_water_load(spark, rides.where(F.col("_ingested_at") <= F.lit(last)), f"{scratch}/steps")
+    assert _rows(in_steps) == _rows(target)
+    assert at_once.count() < silver_trips(rides).count()
+    version = MonthTable(spark, f"{scratch}/once").entry.version
+    assert _rows(replay.trips_high_water_load(spark, rides, f"{scratch}/once")) == _rows(target)
+    assert MonthTable(spark, f"{scratch}/once").entry.version == version
 
 
 def test_upsert_replay_equals_silver_and_reruns_are_idempotent(spark, sf_small, scratch):
@@ -43,8 +53,7 @@ def test_upsert_replay_equals_silver_and_reruns_are_idempotent(spark, sf_small,
     first_load = rides.agg(F.min_by("load_id", "_ingested_at")).first()[0]
     rerun = replay.trips_upsert_replay(spark, rides, target, loads=[first_load])
     assert _rows(rerun) == before
-    months = {r[0] for r in spark.read.parquet(target).select("ride_month").distinct().collect()}
-    assert months == expected
+    assert set(MonthTable(spark, target).months) == expected
 
 
 def test_upsert_partitions_moves_a_ride_between_months(spark, scratch):
@@ -87,10 +96,23 @@ def test_stable_ids_equal_load_by_load_numbering(spark, sf_small):
 
 def test_compaction_matches_statement_and_is_idempotent(spark, sf_small, scratch):
     rides = read_table(spark, sf_small, "ride_loads")
-    once = replay.compact_bronze_partitions(spark, rides, f"{scratch}/b")
+    loads = [r[0] for r in rides.groupBy("load_id").agg(F.max("_ingested_at").alias("t")).orderBy("t", "load_id").collect()]
+    path = f"{scratch}/b"
+    replay.compact_bronze(spark, rides.where(F.col("load_id").isin(loads[:-1])), path)
+    before = MonthTable(spark, path, "yyyymm").entry
+    # The last load and a part of the first one that came late.
+    part = rides.where(F.col("load_id") == loads[0]).limit(20)
+    once = replay.compact_bronze(spark, rides, path)
     assert_same_rows(once, replay.BRONZE_COMPACTION_SQL, sf_small, INPUTS)
-    twice = replay.bronze_compaction(spark.read.parquet(f"{scratch}/b").drop("yyyymm"))
-    assert _rows(twice) == _rows(once)
+    after = MonthTable(spark, path, "yyyymm").entry
+    touched = {r[0] for r in rides.where(F.col("load_id") == loads[-1]).select(yyyymm("started_at")).distinct().collect()}
+    kept = {m for m in after.months if after.months[m] == before.months.get(m)}
+    assert kept == set(after.months) - touched and kept and touched
+    replay.compact_bronze(spark, rides, path)
+    assert MonthTable(spark, path, "yyyymm").entry.version == after.version
+    grown = replay.compact_bronze(spark, rides.unionByName(part), path)
+    assert MonthTable(spark, path, "yyyymm").entry.version == after.version + 1
+    assert _rows(grown) == _rows(once) == _rows(replay.bronze_compaction(once))
 
 
 def test_station_history_matches_statement(spark, sf_small):
