@@ -38,6 +38,12 @@ def check_ride_id_not_blank(ride_loads: DataFrame) -> DataFrame:
     return ride_loads.agg(F.lit("ride_id_not_blank").alias("check_name"), F.count_if(blank).alias("violations"))
 
 
+def gate_blank_ids(ride_loads: DataFrame, fail: bool = False) -> DataFrame:
+    """The row of ``check_ride_id_not_blank``; with ``fail``, raise when it counts any violation."""
+    result = check_ride_id_not_blank(ride_loads)
+    return enforce(result, "violations", ["check_name"]) if fail else result
+
+
 CHECK_RIDE_ID_NOT_BLANK_SQL = (
     "SELECT 'ride_id_not_blank' AS check_name, count(*) FILTER (WHERE ride_id IS NULL OR ride_id = '') AS violations "
     "FROM ride_loads"
@@ -209,9 +215,9 @@ WAREHOUSE_SMOKE_CHECK_SQL = star_sql(
 )
 
 
-def check_ride_id_not_blank_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count bronze ride rows with a NULL or empty ride_id (loads call ``enforce`` on it)."""
-    return check_ride_id_not_blank(read_table(spark, data_dir, RIDE_LOADS))
+def check_ride_id_not_blank_job(spark: SparkSession, data_dir: str, fail: bool = False) -> DataFrame:
+    """Count bronze ride rows with a NULL or empty ride_id; with ``fail``, raise when there are any."""
+    return gate_blank_ids(read_table(spark, data_dir, RIDE_LOADS), fail)
 
 
 def check_not_null_job(spark: SparkSession, data_dir: str) -> DataFrame:
