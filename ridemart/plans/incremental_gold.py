@@ -73,14 +73,17 @@ def refresh_fact(spark: SparkSession, rides: DataFrame, folder: str, batch: str)
 def gold_incremental_refresh(spark: SparkSession, ride_loads: DataFrame, weather_fetches: DataFrame, folder: str) -> DataFrame:
     """Bring the fact below ``folder`` up to date with all loads, and return it.
 
-    Loads that came together are merged in one step, which gives what one step for each would.
+    Loads that came together are merged in one step, which gives what one step for each would.  A load
+    is known by its id and number of rows, so one that has grown since is merged again.
     Weather keys are looked up on reading, as weather can arrive after its rides.
     """
 
     def work(loads: DataFrame, batch: str) -> None:
-        refresh_fact(spark, ride_loads.join(loads, "load_id", "left_semi"), folder, batch)
+        ids = [r["load_id"] for r in loads.select("load_id").distinct().collect()]  # literals reach the scan
+        refresh_fact(spark, ride_loads.where(F.col("load_id").isin(ids)), folder, batch)
 
-    each_new_batch(spark, ride_loads.select("load_id").distinct(), f"{folder}/loads", work)
+    loads = ride_loads.groupBy("load_id").agg(F.count("*").alias("rows"))
+    each_new_batch(spark, loads, f"{folder}/loads", work)
     weather = star.dim_weather(silver.silver_weather(weather_fetches)).select(F.col("date").alias("ride_date"), "weather_id")
     return conform(spark.read.parquet(f"{folder}/fact_bike_ride").join(weather, "ride_date", "left"), FACT_BIKE_RIDE)
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ridemart.plans import incremental_gold
 from ridemart.plans.ingest import monthly_ride_load_job
 from ridemart.plans.replay import stable_dimension_ids
+from ridemart.plans.silver import silver_trips
 from ridemart.plans.star import STAR_CTE
 from ridemart.plans.warehouse import state_folder
 from ridemart.sources.tables import read_table
@@ -58,13 +59,31 @@ def test_streams_take_only_new_files(spark, sf_small, scratch, job, table, order
     assert normalized(result.select(*columns).collect()) == normalized(job(spark, f"{scratch}/whole").select(*columns).collect())
 
 
+def test_gold_refresh_takes_late_rows_of_a_known_load(spark, sf_small, scratch):
+    bronze = read_table(spark, sf_small, "ride_loads")
+    fetches = read_table(spark, sf_small, "weather_fetches")
+    early = bronze.where(F.crc32(F.coalesce("ride_id", F.lit("")).cast("binary")) % 2 == 0)  # half of every load
+    first = incremental_gold.gold_incremental_refresh(spark, early, fetches, f"{scratch}/g").count()
+    both = incremental_gold.gold_incremental_refresh(spark, bronze, fetches, f"{scratch}/g").count()
+    assert 0 < first < both == silver_trips(bronze).count()
+
+
+def test_removed_files_leave_the_state(spark, scratch):
+    land(spark.range(5), scratch, "t", 0)
+    land(spark.range(9), scratch, "t", 1)
+    first = state_folder(spark, scratch, "job", ["t"])
+    os.rename(f"{scratch}/t.parquet/part-0.parquet", f"{scratch}/moved-away")
+    assert state_folder(spark, scratch, "job", ["t"]) == first
+
+
 def test_changed_files_start_afresh(spark, scratch):
     land(spark.range(5), scratch, "t", 0)
     first = state_folder(spark, scratch, "job", ["t"])
     land(spark.range(9), scratch, "t", 1)
     assert state_folder(spark, scratch, "job", ["t"]) == first
     assert state_folder(spark, scratch, "job", ["t"]) == first
-    spark.range(7).coalesce(1).write.mode("overwrite").parquet(f"{scratch}/t.parquet")
+    land(spark.range(7), scratch, "t", 1.5)
+    os.replace(f"{scratch}/t.parquet/part-1.5.parquet", f"{scratch}/t.parquet/part-1.parquet")
     assert state_folder(spark, scratch, "job", ["t"]) != first
 
 
