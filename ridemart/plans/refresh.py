@@ -7,7 +7,7 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 
 from ridemart.plans.quality import enforce, warehouse_smoke_check, warehouse_tests
-from ridemart.plans.serving import publish_for_role
+from ridemart.plans.serving import publish_for_role, published_root
 from ridemart.plans.warehouse import make_current, new_build, warehouse_home
 
 
@@ -32,7 +32,7 @@ def gold_refresh(spark: SparkSession, data_dir: str, root: str | None = None) ->
     for r in tests:
         rows.append(("test", f"{r.test}:{r.table_name}.{r.column_name}", None, r.failures, test_seconds))
     t0 = time.time()
-    published = publish_for_role(spark, star, f"{star.location}/serving/published").collect()
+    published = publish_for_role(spark, star, published_root(spark, data_dir, root)).collect()
     publish_seconds = time.time() - t0
     for r in published:
         rows.append(("publish", f"{r.role}/{r.dataset}", r.row_count, 0, publish_seconds))

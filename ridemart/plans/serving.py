@@ -10,14 +10,16 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridemart.functions.columns import coarsen_coordinate, day_name, day_type, mask_id
+from ridemart.functions.columns import coarsen_coordinate, day_name, day_type, mask_id, yyyymm
 from ridemart.operators.relational import join_dimension
 from ridemart.plans.star import Star, star_sql
-from ridemart.plans.warehouse import current_version, make_current, warehouse_star
+from ridemart.plans.warehouse import current_version, make_current, state_folder, warehouse_star
+from ridemart.sources.month_table import MonthTable
 from ridemart.sources.sinks import replace_table
+from ridemart.sources.tables import HOLIDAY_LOADS, RIDE_LOADS, WEATHER_FETCHES
 
 WEATHER_VIEW_MEASURES = [
     "temperature_mean",
@@ -340,21 +342,61 @@ def role_datasets(star: Star, masked: MaskedStar, role: str) -> dict[str, DataFr
     return {name: available[name] for name in ROLE_DATASETS[role]}
 
 
+# Datasets with a row per ride, which are published in parts.
+RIDE_DATASETS = ("fact_bike_ride", "fact_bike_ride_masked", "v_bike_ride_full", "v_bike_ride_limited")
+PART = "part"
+
+
+def part_of(name: str, df: DataFrame) -> Column:
+    """Number of the part that a row is published in: about a month of rides; small datasets have one part."""
+    if name not in RIDE_DATASETS:
+        return F.lit(0)
+    month = F.floor(F.col("start_date_id") / 31) if "start_date_id" in df.columns else yyyymm("ride_date")
+    return F.coalesce(month.cast("int"), F.lit(0))
+
+
+def publish_dataset(spark: SparkSession, name: str, df: DataFrame, path: str) -> int:
+    """Bring the published copy at ``path`` up to date, and return its number of rows.
+
+    Only parts whose rows differ from the published ones are copied.  The copy then changes in one step,
+    so readers see all of the old rows or all of the new ones.
+    """
+    table = MonthTable(spark, path, PART)
+    rows = df.withColumn(PART, part_of(name, df))
+    digest = F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)")).cast("string")
+    found = rows.groupBy(PART).agg(F.count("*").alias("n"), F.concat_ws(":", F.count("*"), digest).alias("digest")).collect()
+    columns = ",".join(df.columns)
+    digests = {f"part {r[PART]}": f"{columns}:{r['digest']}" for r in found}
+    held = {f"part {m}": table.notes.get(f"part {m}") for m in table.months}
+    changed = [int(k.split()[1]) for k in digests.keys() | held.keys() if digests.get(k) != held.get(k)]
+    if changed or not table.entry.version:
+        table.replace_months(rows.where(F.col(PART).isin(changed)), changed, digests)
+    return sum(r["n"] for r in found)
+
+
+def open_published(spark: SparkSession, root: str, role: str, name: str) -> DataFrame:
+    """A dataset as last published for an audience."""
+    return MonthTable(spark, f"{root}/{role}/{name}", PART).read().drop(PART)
+
+
 def publish_for_role(spark: SparkSession, star: Star, root: str) -> DataFrame:
-    """Write each audience's datasets under ``<root>/<role>/<dataset>`` and report their row counts.
+    """Publish each audience's datasets under ``<root>/<role>/<dataset>`` and report their row counts.
 
-    Previous copies are replaced.  The limited root receives only masked or safe tables.
+    ``open_published`` reads them.  The limited root receives only masked or safe tables.
     """
     masked = masked_star(star)
     rows = []
     for role in (FULL_ROLE, LIMITED_ROLE):
         for name, df in role_datasets(star, masked, role).items():
-            path = f"{root}/{role}/{name}"
-            replace_table(df, path)
-            rows.append((role, name, spark.read.parquet(path).count()))
+            rows.append((role, name, publish_dataset(spark, name, df, f"{root}/{role}/{name}")))
     return spark.createDataFrame(rows, "role string, dataset string, row_count bigint")
 
 
+def published_root(spark: SparkSession, data_dir: str, root: str | None = None) -> str:
+    """Folder of everything published from the inputs in ``data_dir``; it stays when more data lands."""
+    return state_folder(spark, data_dir, "published", [RIDE_LOADS, WEATHER_FETCHES, HOLIDAY_LOADS], root)
+
+
 def _serving_root(star: Star) -> str:
     return f"{star.location}/serving"
 
@@ -410,9 +452,8 @@ def duration_by_user_view_job(spark: SparkSession, data_dir: str, view: str = "f
 
 
 def publish_for_role_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish every audience's datasets under the build's serving folder."""
-    star = warehouse_star(spark, data_dir)
-    return publish_for_role(spark, star, f"{_serving_root(star)}/published")
+    """Publish every audience's datasets; months that didn't change since the last time stay as they are."""
+    return publish_for_role(spark, warehouse_star(spark, data_dir), published_root(spark, data_dir))
 
 
 def register_views(star: Star, masked: MaskedStar | None = None) -> list[str]:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ridemart.plans import quality, serving
 from ridemart.plans.analytics import duration_by_user
 from ridemart.plans.warehouse import warehouse_star
+from ridemart.sources.month_table import MonthTable
 from tests.oracle import assert_same_rows
 
 INPUTS = ["ride_loads", "weather_fetches", "holiday_loads"]
@@ -56,8 +57,30 @@ def test_publish_keeps_identifiers_out_of_limited_root(spark, built, scratch):
     counts = {(r.role, r.dataset): r.row_count for r in report}
     assert counts[("analyst_full", "fact_bike_ride")] == counts[("analyst_limited", "fact_bike_ride_masked")]
     for dataset in serving.ROLE_DATASETS[serving.LIMITED_ROLE]:
-        cols = set(spark.read.parquet(f"{scratch}/analyst_limited/{dataset}").columns)
-        assert not cols & {"ride_id", "started_at", "ended_at", "station_business_key"}
+        published = serving.open_published(spark, scratch, "analyst_limited", dataset)
+        assert not set(published.columns) & {"ride_id", "started_at", "ended_at", "station_business_key"}
+        assert published.count() == counts[("analyst_limited", dataset)]
+
+
+def test_publishing_again_copies_only_changed_parts(spark, built, scratch):
+    def parts():
+        return MonthTable(spark, f"{scratch}/f", serving.PART).entry
+
+    fact = built.fact_bike_ride
+    rows = serving.publish_dataset(spark, "fact_bike_ride", fact, f"{scratch}/f")
+    first = parts()
+    serving.publish_dataset(spark, "fact_bike_ride", fact, f"{scratch}/f")
+    assert parts() == first and len(first.months) > 3
+    # One ride becomes longer, and the first part loses all its rides.
+    ride = fact.where("start_date_id = 40").first()["ride_id"]
+    longer = F.when(F.col("ride_id") == ride, 999).otherwise(F.col("trip_minutes")).cast("bigint")
+    edited = fact.where("start_date_id >= 31").withColumn("trip_minutes", longer)
+    left = serving.publish_dataset(spark, "fact_bike_ride", edited, f"{scratch}/f")
+    after = parts()
+    assert left < rows and 0 not in after.months
+    assert {m for m in after.months if after.months[m] != first.months[m]} == {1}
+    table = MonthTable(spark, f"{scratch}/f", serving.PART).read().drop(serving.PART)
+    assert table.exceptAll(edited).isEmpty() and table.count() == left
 
 
 def test_checks_match_statements_and_pass(built, sf_medium):
