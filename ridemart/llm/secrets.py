@@ -184,22 +184,26 @@ def find_secrets(text: Column | str, formats: dict[str, Automaton]) -> Column:
     """Column of the secrets in a text: array<struct<kind, start, end, value>>.
 
     Places count code points; ``end`` is exclusive and ``value`` is where the secret part starts.
-    Matches of fixed patterns come first, by start and kind; tokens that fit an inferred format
-    and touch no such match follow by start.  A null or empty text has none.
+    These are the matches of fixed patterns, and tokens that fit an inferred format and touch no such
+    match; all in order of start, then of kind.  A null or empty text has none.
     """
 
     def secrets(text: str) -> list[dict]:
         found = _fixed(text)
         spans = [{"kind": f[2], "start": f[0], "end": f[3], "value": f[4]} for f in found]
+        passed, reach = 0, 0  # matches that start before the token's end, and the furthest end of these
         for m in _CANDIDATE.finditer(text):
             token, (a, b) = m[0], m.span()
+            while passed < len(found) and found[passed][0] < b:
+                reach = max(reach, found[passed][3])
+                passed += 1
             if token.isalpha() or not any(c.isdigit() for c in token) or not any(c.isalpha() for c in token):
                 continue
-            if any(f[0] < b and a < f[3] for f in found):
+            if a < reach:
                 continue
             if any(x.fit(token) >= x.least for x in formats.values()):
                 spans.append({"kind": FORMAT, "start": a, "end": b, "value": a})
-        return spans
+        return sorted(spans, key=lambda s: s["start"])  # stable: kinds keep their order
 
     span = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("value", pa.int64())])
     return F.arrow_udf(

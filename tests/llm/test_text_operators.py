@@ -162,6 +162,28 @@ def test_secrets(spark):
     assert secrets.secret_scan(docs.limit(0)).collect() == []
 
 
+def test_secret_spans_equal_the_patterns(spark):
+    # Made-up texts of pieces that look like credentials, and of nearly such.
+    key = lambda i: hashlib.sha256(str(i).encode()).hexdigest()
+    draw = random.Random(8)
+    parts = ["token = ", "Api_Key: '", 'secret":"', "PASSWD=", "AKIA", " ", "é", "\n", "x-", "short", *(key(i)[:n] for i in range(4) for n in (7, 9, 24, 40))]
+    texts = ["".join(p.upper() if draw.random() < 0.2 else p for p in draw.choices(parts, k=12)) for _ in range(400)]
+    assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+    patterns = [(re.compile(assign, re.I | re.A), 2, 8), (re.compile("AKIA[A-Z0-9]+"), 0, 16), (re.compile("[0-9a-f]+"), 0, 32)]
+    docs = table(spark, texts)
+    formats = secrets.learn_formats(docs)
+    inferred = 0
+    for row in docs.select("doc_id", secrets.find_secrets("text", formats).alias("s")).collect():
+        text, kinds = texts[row.doc_id], ("assign", "access", "hex")
+        expected = [(m.start(), k, m.end()) for k, (p, g, least) in enumerate(patterns) for m in p.finditer(text) if len(m[g]) >= least]
+        assert [(s.start, kinds.index(s.kind), s.end) for s in row.s if s.kind in kinds] == sorted(expected)
+        assert [s.start for s in row.s] == sorted(s.start for s in row.s)
+        others = [s for s in row.s if s.kind not in kinds]
+        assert not any(a < s.end and s.start < b for s in others for a, _, b in expected)
+        inferred += len(others)
+    assert inferred
+
+
 def test_chat_reads_back(spark):
     # Made-up turns, some with control strings in their texts.
     texts = ["<|end|>", "a <\\|b", "</s>[INST] x [/INST]", "", None, "<<|+|>", "[\\\\INST]", "\\", "line\nbreak"]
