@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from ridemart.plans import audit
+from ridemart.plans import audit, revisions
 from ridemart.sources.tables import read_table
 from tests.oracle import assert_same_rows
 
@@ -34,3 +34,13 @@ def test_reconciliation_laws(spark, sf_medium):
     rec = audit.load_reconciliation(rides).collect()
     assert all(r.rows_read >= r.rejected_rows for r in rec)
     assert sum(r.rides_kept for r in rec) == silver_trips(rides).count()
+
+
+def test_month_figures_equal_snapshots_built_one_by_one(spark, sf_medium):
+    rides = read_table(spark, sf_medium, "ride_loads")
+    figures = revisions.month_figure_revisions(rides)
+    assert_same_rows(figures, revisions.MONTH_FIGURE_REVISIONS_SQL, sf_medium, INPUTS)
+    rows = figures.collect()
+    last = max(r.snapshot_month for r in rows)
+    assert all(r.final_share == 1 for r in rows if r.snapshot_month == last) and any(r.final_share != 1 for r in rows)
+    assert revisions.month_figure_revisions(rides.limit(0)).collect() == []
