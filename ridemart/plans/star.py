@@ -59,15 +59,15 @@ def station_observations(trips: DataFrame) -> DataFrame:
     return stack_endpoints(trips, extra=["started_at", "ride_date"])
 
 
-def dim_station(trips: DataFrame) -> DataFrame:
-    """Every station seen at either end, with the name and position of its newest observation.
+def number_stations(observations: DataFrame) -> DataFrame:
+    """Every observed station with the name and position of its newest observation.
 
     Ties on time go to the greatest (name, lat, lng).  Ids follow binary business-key order.
     The per-key pick aggregates partially before its shuffle, so a station with a large share
     of all rides is reduced map-side.
     """
     latest = collapse_by_key(
-        station_observations(trips),
+        observations,
         ["station_business_key"],
         ["station_name", "lat", "lng"],
         ["started_at", "station_name", "lat", "lng"],
@@ -78,6 +78,11 @@ def dim_station(trips: DataFrame) -> DataFrame:
     return conform(numbered, DIM_STATION)
 
 
+def dim_station(trips: DataFrame) -> DataFrame:
+    """Every station seen at either end of a clean ride."""
+    return number_stations(station_observations(trips))
+
+
 def dim_time(trips: DataFrame, holidays: DataFrame) -> DataFrame:
     """Dates that have clean rides, with date parts and calendar flags.
 
