@@ -169,6 +169,7 @@ def _search(phrases: list[Phrase], frequency: np.ndarray) -> Callable:
                 windows.append((i, terms, np.argsort(frequency[terms], kind="stable")))
             distinct = np.unique(phrase.terms)
             rarest.append(distinct[np.argsort(frequency[distinct], kind="stable")][:NEAR_WORDS].tolist())
+        rare = {term for terms in rarest for term in terms}
         items, item_of = np.unique(np.array([p.item for p in phrases] or [""], object), return_inverse=True)
         for batch in batches:
             for row in batch.to_pylist():
@@ -177,6 +178,9 @@ def _search(phrases: list[Phrase], frequency: np.ndarray) -> Callable:
                 cuts = np.frombuffer(row["starts"], np.uint32)[1:].astype(np.int64)
                 lists = dict(zip(np.frombuffer(row["terms"], np.uint32).tolist(), np.split(places, cuts)))
                 doc_of = lambda at: np.searchsorted(first, at, "right") - 1
+                # The same places with documents further apart than any words that count as close.
+                gaps = np.arange(docs + 1) * (NEAR_REACH + 1)
+                apart = {term: lists[term] + gaps[doc_of(lists[term])] for term in rare if term in lists}
                 cover = np.zeros(first[-1] + 1, np.int64)
                 exact, near = [np.zeros((2, 0), np.int64)], [np.zeros((2, 0), np.int64)]
                 for i, terms, order in windows:
@@ -190,7 +194,7 @@ def _search(phrases: list[Phrase], frequency: np.ndarray) -> Callable:
                         cover[starts + len(terms)] -= 1
                         exact.append(np.stack([owner, np.full(len(owner), item_of[i])]))
                 for i, terms in enumerate(rarest):
-                    owner = np.unique(doc_of(near_places(lists, terms)))
+                    owner = np.unique(np.searchsorted(first + gaps, near_places(apart, terms), "right") - 1)
                     near.append(np.stack([owner, np.full(len(owner), item_of[i])]))
                 hit = np.append(np.cumsum(cover)[:-1] > 0, False)
                 begins = np.zeros(len(hit), bool)
