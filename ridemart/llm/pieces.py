@@ -10,6 +10,7 @@ piece are finished.  The result equals that of the sentencepiece library.
 from __future__ import annotations
 
 import functools
+import heapq
 import os
 import re
 
@@ -24,6 +25,10 @@ from ridemart.sources.tables import read_table
 
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
+# Words of more characters are also cut between characters that no piece has side by side.
+LONG_WORD = 100
+# Words of more characters are merged pair by pair, as they would take a round for most of their pairs.
+ENDLESS_WORD = 1000
 _NONE = np.iinfo(np.int64).max
 
 
@@ -55,6 +60,7 @@ class Encoder:
                 if left is not None and right is not None:
                     pairs[left * size + right] = i
                 single.update(x for x in (left, right) if x is not None and self.rank[i] <= self.rank[x])
+        self.neighbours = np.unique([ord(a) << 21 | ord(b) for piece in pieces for a, b in zip(piece, piece[1:])])
         self.pair = np.array(sorted(pairs), np.int64)
         self.merged = np.array([pairs[x] for x in self.pair.tolist()], np.int64)
         # A piece that grows into one with as good a score must be merged one occurrence at a time.
@@ -75,10 +81,44 @@ class Encoder:
         out[usable] = np.where(self.pair[place] == pair, self.merged[place], -1)
         return out
 
+    @functools.cached_property
+    def pieces_of_pairs(self) -> dict[int, int]:
+        return dict(zip(self.pair.tolist(), self.merged.tolist()))
+
+    def merge_in_order(self, symbols: np.ndarray) -> np.ndarray:
+        """The symbols of one word after all merges, best pair first, found with a heap of pairs."""
+        size, pieces, rank = self.size, self.pieces_of_pairs, self.rank.tolist()
+        target = self.joined(symbols, np.zeros(len(symbols), np.int64), np.arange(len(symbols))).tolist()
+        heap = [(rank[piece], i, piece) for i, piece in enumerate(target) if piece >= 0]
+        heapq.heapify(heap)
+        symbol, end = symbols.tolist(), len(symbols)
+        before, after = list(range(-1, end - 1)), list(range(1, end + 1))
+        while heap:
+            _, i, piece = heapq.heappop(heap)
+            j = after[i]
+            if target[i] != piece or j == end:  # one of the two has been merged with another since
+                continue
+            symbol[i], symbol[j], target[j] = piece, -1, -1
+            after[i] = k = after[j]
+            if k < end:
+                before[k] = i
+            for a, b in ((before[i], i), (i, k)):
+                if a >= 0:
+                    usable = b < end and symbol[a] < size and symbol[b] < size
+                    target[a] = pieces.get(symbol[a] * size + symbol[b], -1) if usable else -1
+                    if target[a] >= 0:
+                        heapq.heappush(heap, (rank[target[a]], a, target[a]))
+        return np.array([x for x in symbol if x >= 0], np.int64)
+
     def merge(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of the given words end to end, and how many belong to each word."""
         symbols = self.symbol[np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)]
-        owner = np.repeat(np.arange(len(words)), [len(w) for w in words])
+        sizes = np.array([len(w) for w in words])
+        if sizes.max() > ENDLESS_WORD:
+            spread = np.split(symbols, np.cumsum(sizes)[:-1])
+            spread = [self.merge_in_order(x) if len(x) > ENDLESS_WORD else x for x in spread]
+            symbols, sizes = np.concatenate(spread), np.array([len(x) for x in spread])
+        owner = np.repeat(np.arange(len(words)), sizes)
         done_symbols, done_owners = [], []
         target = self.joined(symbols, owner, np.arange(len(symbols)))
         while len(symbols):
@@ -119,7 +159,20 @@ class Encoder:
             symbols[symbols >= self.size] = self.bytes[np.frombuffer(b"".join(parts), np.uint8)]
         return symbols, np.bincount(owner, minlength=len(words))
 
+    def parts(self, word: str) -> list[str]:
+        """A long word cut where no piece can cross, which leaves its ids as they are."""
+        letters = np.frombuffer(word.encode("utf-32-le"), np.uint32).astype(np.int64)
+        cuts = np.flatnonzero(~np.isin(letters[:-1] << 21 | letters[1:], self.neighbours)) + 1
+        ends = [0, *cuts.tolist(), len(word)]
+        return [word[a:b] for a, b in zip(ends, ends[1:])]
+
     def words(self, text: str) -> list[str]:
+        words = self.whole_words(text)
+        if not words or len(max(words, key=len)) <= LONG_WORD:
+            return words
+        return [part for word in words for part in (self.parts(word) if len(word) > LONG_WORD else [word])]
+
+    def whole_words(self, text: str) -> list[str]:
         text = self.processor.normalize(text)
         long_run = SPACE * (4 * self.run)
         if long_run not in text:

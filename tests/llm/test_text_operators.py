@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -132,6 +133,30 @@ def test_decontamination_with_repeated_ids(spark, block_bytes):
     assert all(r.near_items == r["items"] for r in found)
 
 
+@pytest.mark.parametrize("parts", [1, 3])
+def test_near_items_do_not_depend_on_partitions(spark, parts):
+    words = "alpha bravo carol delta eager fancy".split()
+    tests = spark.createDataFrame([("a", " ".join(words))], "item_id string, text string")
+    # Halves of the test text in documents that follow each other, and all of it in another order.
+    texts = [" ".join(words[:3]), " ".join(words[3:]), "x", " ".join(words[::-1]), " ".join([*words[:3], *["x"] * 50, *words[3:]])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1).repartition(parts, "doc_id")
+    found = decontamination.find_passages(docs, tests).collect()
+    assert {r.doc_id: r.near_items for r in found} == {i: ["a"] if i == 3 else [] for i in range(5)}
+
+
+def test_very_long_words_equal_the_library():
+    encoder = pieces.Encoder(pieces.read_model())
+    draw = random.Random(4)
+    texts = ["x" * 70_000, "é" * 5000 + "ab" * 5000]
+    for letters in ("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/", "0123456789abcdef", "aehtrnsio", "日本語é😀a"):
+        texts.append("".join(draw.choices(letters, k=200_000)))
+    begun = time.monotonic()
+    found = encoder.encode(pa.array(texts)).to_pylist()
+    assert time.monotonic() - begun < 30
+    for text, ids in zip(texts, found):
+        assert ids == encoder.processor.encode(text)
+
+
 def test_pieces_equal_the_library(spark):
     model = pieces.read_model()
     library = pieces.Encoder(model).processor
