@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridemart.llm.graphs import cut
+from ridemart.llm.pool import for_a_map
 from ridemart.llm.words import hash_words, slices, utf8
 from ridemart.sources.tables import read_table
 
@@ -98,7 +99,7 @@ def build_index(documents: DataFrame, vocabulary: np.ndarray) -> DataFrame:
         if docs:
             yield shard(docs, digests, counts, postings)
 
-    return documents.select("doc_id", "text", F.xxhash64("text").alias("digest")).mapInArrow(build, INDEX_SCHEMA)
+    return documents.select("doc_id", "text", F.xxhash64("text").alias("digest")).mapInArrow(for_a_map(build), INDEX_SCHEMA)
 
 
 def count_terms(index: DataFrame, size: int) -> np.ndarray:
@@ -235,7 +236,7 @@ def find_passages(documents: DataFrame, tests: DataFrame, block_bytes: int = BLO
         vocabulary, phrases = read_phrases(rows)
         index = cut(build_index(documents, vocabulary))
         search = _search(phrases, count_terms(index, len(vocabulary)))
-        found.append(index.mapInArrow(search, MATCH_SCHEMA))
+        found.append(index.mapInArrow(for_a_map(search), MATCH_SCHEMA))
     if blocks == 1:
         return found[0].drop("digest")
     merged = found[0]

@@ -81,13 +81,10 @@ class Encoder:
         out[usable] = np.where(self.pair[place] == pair, self.merged[place], -1)
         return out
 
-    @functools.cached_property
-    def pieces_of_pairs(self) -> dict[int, int]:
-        return dict(zip(self.pair.tolist(), self.merged.tolist()))
-
     def merge_in_order(self, symbols: np.ndarray) -> np.ndarray:
         """The symbols of one word after all merges, best pair first, found with a heap of pairs."""
-        size, pieces, rank = self.size, self.pieces_of_pairs, self.rank.tolist()
+        size, rank = self.size, self.rank.tolist()
+        pieces = dict(zip(self.pair.tolist(), self.merged.tolist()))
         target = self.joined(symbols, np.zeros(len(symbols), np.int64), np.arange(len(symbols))).tolist()
         heap = [(rank[piece], i, piece) for i, piece in enumerate(target) if piece >= 0]
         heapq.heapify(heap)
@@ -207,7 +204,7 @@ def _in_parts(function, values: pa.Array, size: int = 256) -> pa.Array:
 
 def encode(text: Column | str, model: bytes) -> Column:
     """Piece ids of a text column as array<int>, without begin or end ids; a null text is empty."""
-    encoded = for_a_task(lambda texts: _in_parts(_encoder(model).encode, texts), lambda: _encoder(model).pool.clear())
+    encoded = for_a_task(lambda texts: _in_parts(_encoder(model).encode, texts), _encoder.cache_clear)
     return F.arrow_udf(encoded, "array<int>")(text)
 
 

@@ -35,6 +35,21 @@ def for_a_task(function: Callable[[pa.Array], pa.Array], at_end: Callable[[], No
     return apply
 
 
+def for_a_map(function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable:
+    """The same for functions of ``mapInArrow``, which also clean up after each batch that they return."""
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        try:
+            for batch in function(batches):
+                yield batch
+                del batch
+                give_back_memory()
+        finally:
+            give_back_memory()
+
+    return apply
+
+
 class _Numbers(dict):
     """Numbers words in the order in which they are first asked for."""
 
