@@ -56,6 +56,23 @@ def test_upsert_replay_equals_silver_and_reruns_are_idempotent(spark, sf_small,
     assert set(MonthTable(spark, target).months) == expected
 
 
+def test_upsert_replay_reads_its_source_once_for_all_loads(spark, sf_small, scratch):
+    rides = read_table(spark, sf_small, "ride_loads")
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    first_loads = [r[0] for r in rides.groupBy("load_id").agg(F.min("_ingested_at").alias("t")).orderBy("t").limit(5).collect()]
+    some = rides.where(F.col("load_id").isin(first_loads)).localCheckpoint()
+    result = replay.trips_upsert_replay(spark, some.mapInArrow(counted, some.schema), f"{scratch}/trips")
+    assert _rows(result) == _rows(silver_trips(some))
+    # Once to find the loads, and once to lay out their rows.
+    assert read.value == 2 * some.count()
+
+
 def test_upsert_partitions_moves_a_ride_between_months(spark, scratch):
     from ridemart.operators.incremental import upsert_partitions
 
