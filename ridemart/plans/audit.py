@@ -169,8 +169,12 @@ def ride_version_changes(ride_loads: DataFrame) -> DataFrame:
     """
     fields = [name for name, _ in RIDE_FIELDS if name != "ride_id"]
     rides = ride_loads.where(F.col("ride_id").isNotNull() & (F.trim("ride_id") != ""))
+    # Counting distinct values copies and shuffles each row several times, so that is left to the few
+    # rides that more than one load has.
+    several = rides.groupBy("ride_id").agg(F.min("load_id").alias("first"), F.max("load_id").alias("last")).where("first < last")
     return (
-        rides.groupBy("ride_id")
+        rides.join(several, "ride_id", "left_semi")
+        .groupBy("ride_id")
         .agg(
             F.count_distinct("load_id").alias("loads"),
             F.count_distinct(F.struct(*fields)).alias("versions"),

@@ -44,3 +44,10 @@ def test_month_figures_equal_snapshots_built_one_by_one(spark, sf_medium):
     last = max(r.snapshot_month for r in rows)
     assert all(r.final_share == 1 for r in rows if r.snapshot_month == last) and any(r.final_share != 1 for r in rows)
     assert revisions.month_figure_revisions(rides.limit(0)).collect() == []
+
+
+def test_distinct_versions_are_counted_only_for_rides_of_several_loads(spark, sf_small):
+    changes = audit.ride_version_changes(read_table(spark, sf_small, "ride_loads"))
+    plan = changes._jdf.queryExecution().optimizedPlan().toString()
+    # Expand copies every row that reaches it, so the selection must stand below it.
+    assert "LeftSemi" in plan[plan.index("Expand") :], plan
