@@ -5,15 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from ridemart.session import work_root
-
-
-def cut(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and keep it in the shared checkpoint folder."""
-    context = df.sparkSession.sparkContext
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(work_root(df.sparkSession))
-    return df.checkpoint()
+from ridemart.session import cut
 
 
 def components(links: DataFrame) -> DataFrame:

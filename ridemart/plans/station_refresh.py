@@ -25,7 +25,7 @@ from ridemart.plans.replay import (
     STATION_ATTRIBUTES,
     TARGET_ORDER,
     loads_to_take,
-    upsert_batch,
+    upsert_batch_by_month,
 )
 from ridemart.plans.star import number_stations, station_observations
 from ridemart.plans.warehouse import state_folder
@@ -77,9 +77,11 @@ def refresh_history(days: MonthTable, history: MonthTable) -> None:
     if not months:
         return
     shown = [KEY, "ride_date", *STATION_ATTRIBUTES]
+    # Months that are new to the history have nothing to compare with: all their stations are concerned.
+    new = days.read_changes({m: now for m, (old, now) in months.items() if not old}).select(KEY)
     then = days.read_changes({m: old for m, (old, _) in months.items()}).select(shown)
-    now = days.read_changes({m: new for m, (_, new) in months.items()}).select(shown)
-    stations = then.exceptAll(now).union(now.exceptAll(then)).select(KEY).distinct().persist()
+    now = days.read_changes({m: now for m, (old, now) in months.items() if old}).select(shown)
+    stations = new.union(then.exceptAll(now).union(now.exceptAll(then)).select(KEY)).distinct().persist()
     bucket = F.pmod(F.xxhash64(KEY), F.lit(BUCKETS)).cast("int").alias(BUCKET)
     buckets = [r[0] for r in stations.select(bucket).distinct().collect()]
     if buckets:
@@ -97,7 +99,8 @@ def refresh_stations(spark: SparkSession, ride_loads: DataFrame, folder: str) ->
     due = loads_to_take(ride_loads, trips.notes)
     if due:
         notes = {name: note for noted in due.values() for name, note in noted.items()}
-        trips.upsert(upsert_batch(ride_loads.where(F.col("load_id").isin(list(due)))), "ride_id", TARGET_ORDER, notes)
+        rides = upsert_batch_by_month(ride_loads.where(F.col("load_id").isin(list(due))))
+        trips.upsert(rides, "ride_id", TARGET_ORDER, notes, together=True)
     days = MonthTable(spark, f"{folder}/days", PARTITION, f"{DAYS}, {PARTITION} int")
     history = MonthTable(spark, f"{folder}/history", BUCKET, f"{HISTORY}, {BUCKET} int")
     refresh_days(trips, days)
