@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ridemart.operators import relational
 from ridemart.operators.relational import latest_per_key, latest_per_key_by_part
+from ridemart.plans.warehouse import new_build
 from ridemart.sources.month_table import MonthTable
 
 SCHEMA = "id string, v int, ride_month int"
@@ -54,3 +55,8 @@ def test_upserts_of_rows_that_lie_together(spark, scratch, dealt_anew):
         assert touched == other.upsert(df, "id", ["v"])
         assert sorted(one.read().collect()) == sorted(other.read().collect())
     assert sorted(map(tuple, one.read().collect())) == [("a", 1, 202401), ("b", 2, 202401), ("c", 3, 202401), ("d", 1, 202401)]
+
+
+def test_rides_are_stored_without_moving_them_again(spark, sf_small, scratch, dealt_anew):
+    new_build(spark, sf_small, f"{scratch}/build")
+    assert not dealt_anew
