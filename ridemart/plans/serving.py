@@ -370,7 +370,8 @@ def publish_dataset(spark: SparkSession, name: str, df: DataFrame, path: str) ->
     held = {f"part {m}": table.notes.get(f"part {m}") for m in table.months}
     changed = [int(k.split()[1]) for k in digests.keys() | held.keys() if digests.get(k) != held.get(k)]
     if changed or not table.entry.version:
-        table.replace_months(rows.where(F.col(PART).isin(changed)), changed, digests)
+        # Rides are read from tables stored by month, so those of a part lie together.
+        table.replace_months(rows.where(F.col(PART).isin(changed)), changed, digests, together=name in RIDE_DATASETS)
     return sum(r["n"] for r in found)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ridemart.operators import relational
 from ridemart.operators.relational import latest_per_key, latest_per_key_by_part
+from ridemart.plans import serving
 from ridemart.plans.warehouse import new_build
 from ridemart.sources.month_table import MonthTable
 
@@ -60,3 +61,11 @@ def test_upserts_of_rows_that_lie_together(spark, scratch, dealt_anew):
 def test_rides_are_stored_without_moving_them_again(spark, sf_small, scratch, dealt_anew):
     new_build(spark, sf_small, f"{scratch}/build")
     assert not dealt_anew
+
+
+def test_rides_are_published_without_moving_them_again(spark, sf_small, scratch, dealt_anew):
+    _, star = new_build(spark, sf_small, f"{scratch}/build")
+    dealt_anew.clear()
+    serving.publish_for_role(spark, star, f"{scratch}/published")
+    assert len(dealt_anew) == 16 - len(serving.RIDE_DATASETS)
+    assert not any({"trip_minutes", "end_station_id"} & columns for columns in dealt_anew)
