@@ -7,9 +7,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridemart.plans.replay import PARTITION, SILVER_COLUMNS, SILVER_DDL, TARGET_ORDER, upsert_batch
+from ridemart.operators.relational import join_dimension
+from ridemart.plans.replay import PARTITION, SILVER_COLUMNS, SILVER_DDL, TARGET_ORDER, upsert_batch, upsert_batch_by_month
 from ridemart.plans.silver import SILVER_TRIPS_CTE
 from ridemart.plans.warehouse import job_folder
+from ridemart.session import cut
 from ridemart.sources.month_table import MonthTable
 from ridemart.sources.tables import RIDE_LOADS, read_table
 
@@ -31,7 +33,9 @@ def withdraw_archive(table: MonthTable, ride_loads: DataFrame, source_file: str)
     """
     current = table.read().where(F.col("_source_file") == source_file)
     others = ride_loads.where(~F.col("source_file").eqNullSafe(F.lit(source_file)))
-    older = upsert_batch(others.join(current.select("ride_id"), "ride_id", "left_semi"))
+    # The ids alone tell which rides another file has too; only the rows of these few are compared.
+    elsewhere = cut(current.select("ride_id").join(others.select("ride_id"), "ride_id", "left_semi"))
+    older = upsert_batch(join_dimension(others, elsewhere, "ride_id", "left_semi"))
     pairs = current.select("ride_id", F.struct(*SILVER_COLUMNS).alias("old"), F.col(PARTITION).alias("old_month")).join(
         older.select("ride_id", F.struct(*SILVER_COLUMNS).alias("new"), F.struct(*older.columns).alias("row")), "ride_id", "left"
     )
@@ -73,5 +77,5 @@ def ride_archive_withdrawal_job(spark: SparkSession, data_dir: str, source_file:
     ride_loads = read_table(spark, data_dir, RIDE_LOADS)
     folder = f"{job_folder(spark, data_dir, 'ride_archive_withdrawal', [RIDE_LOADS])}/{uuid.uuid4().hex}"
     table = MonthTable(spark, f"{folder}/trips", PARTITION, SILVER_DDL)
-    table.upsert(upsert_batch(ride_loads), "ride_id", TARGET_ORDER)
+    table.upsert(upsert_batch_by_month(ride_loads), "ride_id", TARGET_ORDER, together=True)
     return withdraw_archive(table, ride_loads, source_file or largest_archive(ride_loads) or "")

@@ -104,3 +104,22 @@ def test_withdrawal_is_repeatable_and_can_be_undone(spark, sf_small, scratch):
     assert withdrawal.withdraw_archive(table, bronze, source).count() == 0 and table.entry.months == after
     table.upsert(upsert_batch(bronze.where(F.col("source_file") == source)), "ride_id", TARGET_ORDER)
     assert holds(silver_trips(bronze))
+
+
+def test_withdrawal_moves_only_ids_to_find_other_versions(spark, sf_small, scratch, monkeypatch, capsys):
+    bronze = read_table(spark, sf_small, "ride_loads")
+    table = MonthTable(spark, f"{scratch}/trips", PARTITION, SILVER_DDL)
+    table.upsert(upsert_batch(bronze), "ride_id", TARGET_ORDER)
+    compared = []
+    monkeypatch.setattr(withdrawal, "upsert_batch", lambda rides: compared.append(rides) or upsert_batch(rides))
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    usual = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")  # as if the archive's rides were too many to send to every task
+    try:
+        withdrawal.withdraw_archive(table, bronze, withdrawal.largest_archive(bronze))
+        capsys.readouterr()
+        compared[0].explain()
+    finally:
+        spark.conf.set(threshold, usual)
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
