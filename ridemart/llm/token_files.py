@@ -20,6 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -36,12 +37,14 @@ END_ID = 2
 WORD_END = "</w>"
 # Letters that normalising leaves alone, and the marks that never join the letters before them.
 STEM = re.compile("[a-zß-öø-ÿ]+")
-MARKED_STEM = re.compile(rf"({STEM.pattern})([!-&(-/:-@\[-`{{-~]*)")
+MARKED_STEM = r"^(?P<stem>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<marks>[!-&(-/:-@\[-`{-~]*)$"
 SAMPLE_DOCUMENTS = 400
 # Characters of a sampled document that the dictionary is trained on.
 SAMPLE_CHARACTERS = 20_000
 DICTIONARY_BYTES = 32_768
 BLOCK_BYTES = 1 << 20
+# Bytes of text encoded at once, beside one document of any length.
+TEXT_BYTES = 1 << 23
 FILE_SCHEMA = (
     "part int, before long, dictionary long, doc_ids array<long>, tokens array<long>, offsets array<long>, payload binary"
 )
@@ -67,11 +70,7 @@ def read_tokenizer(path: str | None = None) -> str:
 
 @functools.lru_cache(maxsize=2)
 def _pool(tokenizer: str) -> WordPool:
-    """Encodes words parted by spaces; the tokenizer drops white space, so no token spans it.
-
-    It also lowers case and parts letters from marks.  So a word that is a stem of plain letters
-    with marks behind has the ids of both, and each stem is encoded once for all its words.
-    """
+    """Encodes parts of words: stems of plain letters in lower case, the marks behind them, and other words whole."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     model = Tokenizer.from_str(tokenizer)
     # For many stems at once: they need no normalising, and each ends in a token that closes a word.
@@ -93,21 +92,44 @@ def _pool(tokenizer: str) -> WordPool:
         ids[in_stem], ids[~in_stem] = stem_ids, [i for x in other_ids for i in x]
         return ids, sizes
 
-    parts = WordPool(encode_parts)
+    return WordPool(encode_parts)
 
-    def encode_new(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        found = [MARKED_STEM.fullmatch(w.lower()) for w in words]
-        lists = parts.lists([m.groups() if m else (w,) for m, w in zip(found, words)])
-        return lists.values.to_numpy(), np.diff(lists.offsets.to_numpy())
 
-    return WordPool(encode_new)
+def _encode_words(words: pa.Array, tokenizer: str) -> pa.ListArray:
+    """Token ids of each word.
+
+    The tokenizer lowers case and parts letters from marks.  So a word that is a stem of plain
+    letters with marks behind has the ids of both, and each stem is encoded once for all its words.
+    """
+    found = pc.extract_regex(words, MARKED_STEM)
+    heads = pc.coalesce(pc.utf8_lower(pc.struct_field(found, "stem")), words)
+    tails = pc.fill_null(pc.struct_field(found, "marks"), "")
+    parts = pa.concat_arrays([heads, tails]).dictionary_encode()
+    of_parts = _pool(tokenizer).lists(list(zip(parts.dictionary.to_pylist())))
+    in_turn = parts.indices.to_numpy().reshape(2, -1).T.ravel()
+    ids = of_parts.take(pa.array(in_turn))
+    return pa.ListArray.from_arrays(ids.offsets.take(pa.array(np.arange(0, len(ids) + 1, 2))), ids.values)
 
 
 def encode_texts(texts: pa.Array, tokenizer: str) -> list[np.ndarray]:
-    """Token ids of each text with the end id; a null text has only that."""
-    lists = _pool(tokenizer).lists([(t.as_py() or "").replace("\n", " ").split(" ") for t in texts])
-    values, ends = lists.values.to_numpy(), lists.offsets.to_numpy()
-    return [np.append(values[a:b], END_ID).astype("<u4") for a, b in zip(ends[:-1], ends[1:])]
+    """Token ids of each text with the end id; a null text has only that.
+
+    The tokenizer drops white space, so no token spans it, and each distinct word is encoded once.
+    """
+    split = pc.split_pattern(pc.replace_substring(pc.fill_null(texts, ""), "\n", " "), " ")
+    words = split.flatten().dictionary_encode()
+    ids = _encode_words(words.dictionary, tokenizer).take(words.indices)
+    values, end = ids.values.to_numpy().astype("<u4"), np.array([END_ID], "<u4")
+    ends = ids.offsets.to_numpy()[split.offsets.to_numpy()]
+    return [np.concatenate([values[a:b], end]) for a, b in zip(ends[:-1], ends[1:])]
+
+
+def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The batch's rows in runs that hold less than TEXT_BYTES of text after their first document."""
+    sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy()
+    starts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // TEXT_BYTES, prepend=-1))
+    for a, b in zip(starts, np.append(starts[1:], batch.num_rows)):
+        yield batch.slice(a, b - a)
 
 
 def train_dictionary(documents: DataFrame, tokenizer: str) -> bytes:
@@ -146,8 +168,7 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str) -> TokenF
         types = [pa.int32(), pa.int64(), pa.int64(), longs, longs, longs, pa.binary()]
         ids, tokens, frames, size = [], [], [], 0
         for batch in batches:
-            for i in range(0, batch.num_rows, 256):
-                some = batch.slice(i, 256)
+            for some in _slices(batch):
                 encoded = encode_texts(some.column("text"), tokenizer)
                 for doc_id, x in zip(some.column("doc_id").to_pylist(), encoded):
                     frames.append(compressor.compress(x.tobytes()))

@@ -265,6 +265,31 @@ def test_token_files_equal_the_library(spark, scratch):
     assert token_files.read_document(spark, opened, -1) is None
 
 
+def test_token_ids_of_odd_letters_equal_the_library():
+    # Random strings of letters, marks and spaces that are hard to part, made up for the test.
+    letters = "aZéÉßẞÿ×ªµKÅİıΣς\u0301\u0338  \t\n\r\x00\u3000'.,_-<|>09`{}~日ж😀ﬁ"
+    texts = ["".join(random.Random(i).choices(letters, k=i % 40)) for i in range(3000)]
+    content = token_files.read_tokenizer()
+    library = token_files.Tokenizer.from_str(content).encode_batch(texts, add_special_tokens=False)
+    found = token_files.encode_texts(pa.array(texts), content)
+    assert [x.tolist() for x in found] == [[*e.ids, token_files.END_ID] for e in library]
+
+
+def test_token_ids_are_looked_up_once_for_equal_words(monkeypatch):
+    asked, lists = [], token_files.WordPool.lists
+    monkeypatch.setattr(token_files.WordPool, "lists", lambda pool, x: asked.extend(w for t in x for w in t) or lists(pool, x))
+    token_files.encode_texts(pa.array(["The garden, the house. " * 500] * 20), token_files.read_tokenizer())
+    assert sorted(asked) == sorted({"the", "garden", "house", ",", ".", ""})
+
+
+def test_texts_to_encode_are_cut_by_length(monkeypatch):
+    monkeypatch.setattr(token_files, "TEXT_BYTES", 10)
+    texts = ["x" * n for n in (4, 4, 4, 50, 0, 3)] + [None]
+    runs = [r.column("text").to_pylist() for r in token_files._slices(pa.record_batch([pa.array(texts)], ["text"]))]
+    assert sum(runs, []) == texts
+    assert all(sum(len(t or "") for t in r[1:]) < 10 for r in runs) and len(runs) > 2
+
+
 def test_fingerprints(spark):
     text = prose(1, 600)
     pairs = [(text, text), (text, text[:2400] + prose(2, 100)), (text, prose(3, 600)), (None, ""), ("", "a")]
